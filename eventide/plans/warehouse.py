@@ -133,10 +133,6 @@ def _write_days(df: DataFrame, path: str) -> None:
     )
 
 
-def _distinct_days(df: DataFrame) -> set[dt.date]:
-    return {r[0] for r in df.select("date_key").distinct().collect() if r[0] is not None}
-
-
 def _clear_day(spark: SparkSession, schema: T.StructType, path: str, day: dt.date) -> None:
     """Replace one stored day with an empty file set (the day then holds no rows)."""
     data_fields = [f for f in schema.fields if f.name != "date_key"]
@@ -170,18 +166,18 @@ def replace_date_window(
     )
     with_ids = FL.with_event_id(kept).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = day_tables(with_ids, kept)
-        counts = {
-            r["date_key"]: r["n"]
-            for r in frames["fact_events"].groupBy("date_key").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
+        frames = day_tables(with_ids, with_ids)
+        per_day = with_ids.groupBy(FL.local_date(F.col("event_date")).alias("date_key")).agg(
+            F.count(F.lit(1)).alias("fact_events"),
+            F.count_if(F.size("items") > 0).alias("fact_event_items"),
+            F.count_if(F.size("event_params") > 0).alias("bridge_event_params"),
+            F.count_if(F.size("user_properties") > 0).alias("bridge_user_properties"),
+        ).collect()
+        counts = {r["date_key"]: r["fact_events"] for r in per_day}
         window_days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
         for name in DAY_TABLES:
             target = wh.path(name)
-            if name == "fact_events":
-                new_days = set(counts)
-            else:
-                new_days = _distinct_days(frames[name])
+            new_days = {r["date_key"] for r in per_day if r[name] > 0}
             if new_days:
                 _write_days(frames[name], target)
             elif not wh.exists(name):
@@ -208,7 +204,7 @@ def build_models(spark: SparkSession, warehouse: str, today: dt.date) -> None:
     """
     wh = Warehouse(spark, warehouse)
     fact = wh.read("fact_events")
-    if fact.limit(1).count() == 0:
+    if not wh.stored_days("fact_events") or fact.limit(1).count() == 0:
         raise ValueError("the event fact is empty: load a window before building the models")
     items = wh.read("fact_event_items")
     for name, df in model_tables(spark, fact, items, today).items():

@@ -74,3 +74,9 @@ def path_signature(spark: SparkSession, path: str) -> tuple[int, int]:
     fs, hpath = _fs(spark, path)
     status = fs.getFileStatus(hpath)
     return int(status.getModificationTime()), int(status.getLen())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
