@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,17 @@ class Warehouse:
         return sorted(out)
 
 
+# Independent table writes run as concurrent Spark jobs so that small jobs share the executors.
+WRITE_THREADS = 8
+
+
+def run_concurrently(tasks: list) -> None:
+    """Run independent Spark actions from a few driver threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 _schema_cache: dict[str, T.StructType] = {}
 _schema_lock = threading.Lock()
 
@@ -175,7 +187,8 @@ def replace_date_window(
         ).collect()
         counts = {r["date_key"]: r["fact_events"] for r in per_day}
         window_days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
-        for name in DAY_TABLES:
+
+        def publish(name: str) -> None:
             target = wh.path(name)
             new_days = {r["date_key"] for r in per_day if r[name] > 0}
             if new_days:
@@ -186,12 +199,17 @@ def replace_date_window(
                 ).parquet(target)
             for day in sorted((window_days - new_days) & set(wh.stored_days(name))):
                 _clear_day(spark, table_schema(spark, name), target, day)
-        (
-            held.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("shard_date")
-            .parquet(wh.path(QUARANTINE))
-        )
+
+        def quarantine() -> None:
+            (
+                held.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("shard_date")
+                .parquet(wh.path(QUARANTINE))
+            )
+
+        publish("fact_events")
+        run_concurrently([lambda n=n: publish(n) for n in DAY_TABLES[1:]] + [quarantine])
     finally:
         with_ids.unpersist()
     return {d: n for d, n in counts.items() if d in window_days}
@@ -207,8 +225,10 @@ def build_models(spark: SparkSession, warehouse: str, today: dt.date) -> None:
     if not wh.stored_days("fact_events") or fact.limit(1).count() == 0:
         raise ValueError("the event fact is empty: load a window before building the models")
     items = wh.read("fact_event_items")
-    for name, df in model_tables(spark, fact, items, today).items():
-        df.write.mode("overwrite").parquet(wh.path(name))
+    tables = model_tables(spark, fact, items, today)
+    run_concurrently(
+        [lambda name=name, df=df: df.write.mode("overwrite").parquet(wh.path(name)) for name, df in tables.items()]
+    )
 
 
 def table_row_counts(star: Star) -> dict[str, int]:
