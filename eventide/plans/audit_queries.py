@@ -80,3 +80,26 @@ def orphan_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def platform_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.platform_coverage(_star(spark, source_dir))
+
+
+# Reference statements (DuckDB dialect) over views named after the source tables.
+CHECK_DUPLICATE_TRANSACTIONS_SQL = r"""
+SELECT 'duplicate_purchase_transaction_ids' AS test, 'warn' AS severity, count(*)::BIGINT AS failing_rows
+FROM (
+  SELECT ecommerce.transaction_id FROM export_events
+  WHERE event_date = strftime(shard_date, '%Y%m%d') AND event_name = 'purchase'
+    AND ecommerce.transaction_id IS NOT NULL AND ecommerce.transaction_id <> '(not set)'
+  GROUP BY 1 HAVING count(*) > 1
+)
+"""
+
+PLATFORM_COVERAGE_SQL = r"""
+SELECT platform, count(*) AS events, count(app_info.id) AS events_with_app
+FROM export_events WHERE event_date = strftime(shard_date, '%Y%m%d') GROUP BY platform
+"""
+
+CHECK_NOT_NULL_SQL = r"""
+SELECT 'event_id_and_date_key_not_null' AS test, 'error' AS severity,
+       count(*) FILTER (WHERE event_timestamp IS NULL)::BIGINT AS failing_rows
+FROM export_events WHERE event_date = strftime(shard_date, '%Y%m%d')
+"""

@@ -255,3 +255,50 @@ def acquisition_page(spark: SparkSession, source_dir: str) -> DataFrame:
     for f in figures[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference statements (DuckDB dialect) over views named after the source tables.
+_LOADED_FACT_SQL = r"""
+WITH fact AS (
+  SELECT strptime(event_date, '%Y%m%d')::DATE AS date_key, user_pseudo_id AS user_key, event_name,
+         ecommerce.purchase_revenue_in_usd AS revenue,
+         (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS session_id,
+         (list_filter(event_params, lambda p: p.key = 'session_engaged'))[1].value.string_value AS session_engaged
+  FROM export_events WHERE event_date = strftime(shard_date, '%Y%m%d')
+), sessions AS (
+  SELECT user_key, session_id, min(date_key) AS date_key, bool_or(session_engaged = '1') AS is_engaged
+  FROM fact WHERE session_id IS NOT NULL GROUP BY user_key, session_id
+), period AS (
+  SELECT max(date_key) - INTERVAL 13 DAY AS s, max(date_key) AS e FROM sessions
+)
+"""
+
+KPI_TOTALS_SQL = _LOADED_FACT_SQL + r"""
+, ev AS (
+  SELECT nullif(count(DISTINCT user_key) + max(CASE WHEN user_key IS NULL THEN 1 ELSE 0 END), 0) AS users,
+         nullif(count(DISTINCT user_key) FILTER (WHERE event_name IN ('first_visit', 'first_open'))
+                + coalesce(max(CASE WHEN user_key IS NULL AND event_name IN ('first_visit', 'first_open') THEN 1 ELSE 0 END), 0), 0) AS new_users,
+         nullif(count(*) FILTER (WHERE event_name = 'purchase'), 0) AS purchases,
+         sum(revenue::DECIMAL(38, 9))::DOUBLE AS revenue
+  FROM fact, period WHERE date_key BETWEEN period.s AND period.e
+), se AS (
+  SELECT nullif(count(*), 0) AS sessions, nullif(count(*) FILTER (WHERE is_engaged), 0) AS engaged
+  FROM sessions, period WHERE date_key BETWEEN period.s AND period.e
+)
+SELECT users, new_users, sessions, purchases, revenue,
+       purchases::DOUBLE / sessions AS ecvr, engaged::DOUBLE / sessions AS engagement_rate,
+       revenue / users AS revenue_per_user
+FROM ev, se
+"""
+
+EVENT_FUNNEL_SQL = _LOADED_FACT_SQL + r"""
+, c AS (
+  SELECT count(*) FILTER (WHERE event_name = 'view_item') AS a,
+         count(*) FILTER (WHERE event_name = 'add_to_cart') AS b,
+         count(*) FILTER (WHERE event_name = 'purchase') AS p
+  FROM fact, period WHERE date_key BETWEEN period.s AND period.e
+)
+SELECT 1 AS step, 'view_item' AS event_name, a AS events, NULL::DOUBLE AS drop_off FROM c
+UNION ALL SELECT 2, 'add_to_cart', b, CASE WHEN a = 0 THEN NULL ELSE 1 - b::DOUBLE / a END FROM c
+UNION ALL SELECT 3, 'purchase', p, CASE WHEN b = 0 THEN NULL ELSE 1 - p::DOUBLE / b END FROM c
+"""

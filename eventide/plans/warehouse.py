@@ -33,7 +33,7 @@ from eventide.operators import dimensions as D
 from eventide.operators import flatten as FL
 from eventide.operators.star import ALL_TABLES, Star
 from eventide.session import list_children, path_exists
-from eventide.sources.export import EXPORT_SCHEMA, scan_export
+from eventide.sources.export import export_schema, scan_export
 
 DAY_TABLES = ("fact_events", "fact_event_items", "bridge_event_params", "bridge_user_properties")
 MODEL_TABLES = (
@@ -93,7 +93,7 @@ _schema_lock = threading.Lock()
 
 
 def _empty_export(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], EXPORT_SCHEMA)
+    return spark.createDataFrame([], export_schema())
 
 
 def day_tables(raw_with_ids: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ the four loosely typed fields are cast to strings.
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +65,23 @@ EXPORT_DDL = ", ".join(
     ]
 )
 
-EXPORT_SCHEMA: T.StructType = T.StructType.fromDDL(EXPORT_DDL)
-
-REFRESH_CALLS_SCHEMA: T.StructType = T.StructType.fromDDL(
+REFRESH_CALLS_DDL = (
     "call_id bigint, requested_at timestamp, kind string, time_zone string, lookback_days int, "
     "start_date date, end_date date, chunk_days int"
 )
 
 
+@lru_cache(maxsize=None)
+def schema_of(ddl: str) -> T.StructType:
+    """Parse a DDL schema string (needs an active Spark session)."""
+    return T.StructType.fromDDL(ddl)
+
+
+def export_schema() -> T.StructType:
+    """The canonical schema of an export row."""
+    return schema_of(EXPORT_DDL)
+
+
 def _conform(col: Column, have: T.DataType, want: T.DataType) -> Column:
     """Rebuild ``col`` of type ``have`` into type ``want``, matching struct fields by name."""
     if have == want:
@@ -95,7 +105,7 @@ def conform_export(raw: DataFrame) -> DataFrame:
     """Select the export fields by name in canonical order and types; ignore all other columns."""
     present = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
-    for field in EXPORT_SCHEMA.fields:
+    for field in export_schema().fields:
         if field.name in present:
             cols.append(_conform(F.col(field.name), present[field.name], field.dataType).alias(field.name))
         else:
@@ -130,7 +140,7 @@ def read_refresh_calls(spark: SparkSession, path: str) -> DataFrame:
     present = {f.name: f.dataType for f in raw.schema.fields}
     cols = [
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in REFRESH_CALLS_SCHEMA.fields
+        for f in schema_of(REFRESH_CALLS_DDL).fields
     ]
     return raw.select(*cols)
 
