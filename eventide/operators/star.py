@@ -74,7 +74,7 @@ ATTRIBUTE_OWNER = {
 }
 
 # A dimension with at most this many rows is broadcast to the fact side.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class Star:
     """Named tables of the warehouse plus the cached size of each dimension."""
 
     tables: dict[str, DataFrame]
-    _sizes: dict[str, int] = field(default_factory=dict)
+    _sizes: dict = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -197,8 +197,10 @@ def default_selection(star: Star, days: int = 14) -> Selection:
 
 
 def first_data_date(star: Star) -> dt.date | None:
-    """The first day of the loaded event fact, ignoring every filter."""
-    return star["fact_events"].agg(F.min("date_key")).first()[0]
+    """The first day of the loaded event fact, ignoring every filter (measured once per star)."""
+    if "first_data_date" not in star._sizes:
+        star._sizes["first_data_date"] = star["fact_events"].agg(F.min("date_key")).first()[0]
+    return star._sizes["first_data_date"]
 
 
 def dimension_members(star: Star, attributes=("device_category", "country")) -> DataFrame:

@@ -74,9 +74,20 @@ class LoadedSource:
     start: dt.date
     end: dt.date
     today: dt.date
+    _star: Star | None = None
+    _selection: Selection | None = None
 
     def star(self) -> Star:
-        return self.warehouse.star()
+        """The stored star; one instance per load, so dimension sizes are measured once."""
+        if self._star is None:
+            self._star = self.warehouse.star()
+        return self._star
+
+    def selection(self) -> Selection:
+        """The default report selection (the trailing two weeks), computed once per load."""
+        if self._selection is None:
+            self._selection = default_selection(self.star())
+        return self._selection
 
 
 def load_source(spark: SparkSession, source_dir: str) -> LoadedSource:
@@ -104,5 +115,5 @@ def loaded_star(spark: SparkSession, source_dir: str) -> Star:
 
 def report_context(spark: SparkSession, source_dir: str) -> tuple[Star, Selection]:
     """The loaded star and its default selection (the trailing two weeks)."""
-    star = loaded_star(spark, source_dir)
-    return star, default_selection(star)
+    loaded = load_source(spark, source_dir)
+    return loaded.star(), loaded.selection()
