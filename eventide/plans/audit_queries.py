@@ -82,7 +82,7 @@ def platform_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.platform_coverage(_star(spark, source_dir))
 
 
-# Reference statements (DuckDB dialect) over views named after the source tables.
+# Independent DuckDB statements of the same results, over views named after the source tables (used by tests).
 CHECK_DUPLICATE_TRANSACTIONS_SQL = r"""
 SELECT 'duplicate_purchase_transaction_ids' AS test, 'warn' AS severity, count(*)::BIGINT AS failing_rows
 FROM (

@@ -135,7 +135,7 @@ def dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.dimension_members(load_source(spark, source_dir).star())
 
 
-# Reference statements (DuckDB dialect) over views named after the source tables.
+# Independent DuckDB statements of the same results, over views named after the source tables (used by tests).
 CLASSIFY_CHANNEL_SQL = r"""
 WITH t AS (
   SELECT DISTINCT traffic_source.source AS traffic_source, traffic_source.medium AS traffic_medium,

@@ -257,7 +257,7 @@ def acquisition_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# Reference statements (DuckDB dialect) over views named after the source tables.
+# Independent DuckDB statements of the same results, over views named after the source tables (used by tests).
 _LOADED_FACT_SQL = r"""
 WITH fact AS (
   SELECT strptime(event_date, '%Y%m%d')::DATE AS date_key, user_pseudo_id AS user_key, event_name,
