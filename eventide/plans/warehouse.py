@@ -7,7 +7,7 @@ Layout under the warehouse root, one Parquet table per folder::
     bridge_event_params/date_key=.../
     bridge_user_properties/date_key=.../
     dim_device/ dim_geo/ dim_traffic_source/ dim_app_info/ dim_item/ dim_user/ dim_date/
-    fact_sessions/                          rebuilt from all stored days
+    fact_sessions/date_key=.../             rebuilt from all stored days, by first day
     _quarantine/export_rows/shard_date=.../ rows held back by the last load of each shard
 
 A window reload (:func:`replace_date_window`) swaps in the window's day
@@ -226,9 +226,15 @@ def build_models(spark: SparkSession, warehouse: str, today: dt.date) -> None:
         raise ValueError("the event fact is empty: load a window before building the models")
     items = wh.read("fact_event_items")
     tables = model_tables(spark, fact, items, today)
-    run_concurrently(
-        [lambda name=name, df=df: df.write.mode("overwrite").parquet(wh.path(name)) for name, df in tables.items()]
-    )
+    run_concurrently([lambda name=name, df=df: write_model(df, wh.path(name), name) for name, df in tables.items()])
+
+
+def write_model(df: DataFrame, path: str, name: str) -> None:
+    """Replace a whole model table; the session fact is partitioned by its first day."""
+    writer = df.write.mode("overwrite")
+    if name == "fact_sessions":
+        writer = df.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key")
+    writer.parquet(path)
 
 
 def table_row_counts(star: Star) -> dict[str, int]:
