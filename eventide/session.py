@@ -9,13 +9,28 @@ folder so that ``DataFrame.checkpoint()`` works too.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python tasks can import it."""
+    with _lock:
+        app = spark.sparkContext.applicationId
+        if app not in _shipped:
+            package = os.path.dirname(os.path.abspath(__file__))
+            target = os.path.join(tempfile.mkdtemp(prefix="eventide-library-"), "eventide")
+            archive = shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package))
+            spark.sparkContext.addPyFile(archive)
+            _shipped.add(app)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,6 +57,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/eventide/{app}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to the shared folder and read it back.
+
+    Cuts the lineage so that a lost executor costs one read, not a recomputation,
+    and gives Spark the true size, by which it chooses how to join.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
