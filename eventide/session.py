@@ -9,6 +9,7 @@ folder so that ``DataFrame.checkpoint()`` works too.
 
 from __future__ import annotations
 
+import gc
 import os
 import shutil
 import tempfile
@@ -61,11 +62,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
     Cuts the lineage so that a lost executor costs one read, not a recomputation,
-    and gives Spark the true size, by which it chooses how to join.
+    and gives Spark the true size, by which it chooses how to join.  Spark deletes
+    the shuffle files of finished jobs when the JVM collects their references, so a
+    collection is asked for; otherwise a long job keeps the files of all its steps.
     """
-    path = scratch_path(df.sparkSession, purpose)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
