@@ -20,7 +20,7 @@ from eventide.llm.pieces import ragged
 from eventide.llm.rolling import BYTE_CODES, Chunk, text_chunks
 from eventide.llm.suffixes import common_prefixes, suffix_array
 
-WINDOW, GRAM = 100, 16
+WINDOW, GRAM = 100, 32
 SHARD_RUNS = 8000
 # An anchor with more different surroundings than this, such as a very common line, would
 # crowd a shard: its windows are compared by their own hashes instead, spread over all tasks.

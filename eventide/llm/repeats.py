@@ -90,7 +90,7 @@ def compared_runs(found: DataFrame, within: bool) -> DataFrame:
     here = F.struct("doc_id", "start") if within else F.col("doc_id")
     earliest = F.col("first") if within else F.col("first.doc_id")
     joined = shared.join(firsts, ["anchor", "context"]).join(several, "anchor")
-    return joined.withColumn("whole", here > earliest).drop("first")
+    return stored(joined.withColumn("whole", here > earliest).select("doc_id", "anchor", "start", "windows", "contexts", "whole"), "compared-runs")
 
 
 def whole_spans(compared: DataFrame, window: int) -> DataFrame:

@@ -28,7 +28,7 @@ SHINGLE = 5
 # Jaccard similarity of at least 4/5: 5 * shared >= 4 * union, that is 9 * shared >= 4 * (size + size).
 CELL_BITS = 18
 MEMBERS = 500
-ROUNDS = 2
+ROUNDS = 1
 
 
 def shingle_sets(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -183,10 +183,15 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _possible(a: str, b: str):
-    """Whether sizes, and places in the global order, leave room for the threshold."""
+    """Whether sizes, and places in the global order, leave room for the threshold.
+
+    Linked sets have nothing in common before their first common shingle, so there
+    the rest of either set must be large enough.
+    """
     size = lambda x: F.col(f"{x}size")
     rest = lambda x: F.col(f"{x}size") - F.col(f"{x}place")
-    return (5 * F.least(size(a), size(b)) >= 4 * F.greatest(size(a), size(b))) & (9 * F.least(rest(a), rest(b)) >= 4 * (size(a) + size(b)) - 9 * F.least(F.col(f"{a}place"), F.col(f"{b}place")))
+    fitting = 5 * F.least(size(a), size(b)) >= 4 * F.greatest(size(a), size(b))
+    return fitting & (9 * F.least(rest(a), rest(b)) >= 4 * (size(a) + size(b)))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -215,7 +220,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if links is not None:
             labels = stored(connected_components(links), "labels")
             apart = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        by_turn = F.xxhash64("node", F.lit(turn))
+        # The set with the fewest rarer shingles is the least edited copy; later turns try others like it.
+        by_turn = F.struct((F.col("place") / (1 + 4 * turn)).cast("int").alias("place"), F.xxhash64("node", F.lit(turn)).alias("tie"))
         groups = apart.groupBy("shingle").agg(
             F.min_by(F.struct("node", "size", "place", "component"), by_turn).alias("l"), F.min("component").alias("_a"), F.max("component").alias("_b")
         )
