@@ -107,7 +107,7 @@ def valid_vectors(table: DataFrame) -> DataFrame:
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1 if len(column) else 0)
 
 
 def nearest(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
