@@ -27,12 +27,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def money_sum(c: Column) -> Column:
     """Order-independent sum of a double money column (NULL when it has no values)."""
     return F.sum(c.cast(MONEY))
-
-
-def as_money(c: Column) -> Column:
-    return c.cast("double")
-
-
-def distinct_with_null(c: Column) -> Column:
-    """Exact distinct count in which NULL counts as one value."""
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))

@@ -29,16 +29,14 @@ def matching(params: Column, key: str) -> Column:
     return F.filter(params, lambda p: p["key"] == F.lit(key))
 
 
-def param_value(params: Column, key: str, slot: str, on_repeat: str = "error") -> Column:
+def param_value(params: Column, key: str, slot: str) -> Column:
     """Value of parameter ``key`` from ``slot``.
 
-    ``on_repeat='error'`` fails the job when the key occurs twice in one event,
-    because a single value cannot be chosen; ``'first'`` takes the first one.
+    Fails the job when the key occurs twice in one event, because a single value
+    cannot be chosen.
     """
     hits = matching(params, key)
     value = F.get(hits, 0)["value"][slot]
-    if on_repeat == "first":
-        return value
     return F.when(
         F.size(hits) > 1, F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one event"))
     ).otherwise(value)

@@ -88,10 +88,10 @@ def with_event_id(raw: DataFrame) -> DataFrame:
     return raw.withColumn("event_id", keys.event_id(F.row_number().over(window)))
 
 
-def _fact_projection(on_repeat: str = "error") -> list[Column]:
+def _fact_projection() -> list[Column]:
     d, g, a, t, e = F.col("device"), F.col("geo"), F.col("app_info"), F.col("traffic_source"), F.col("ecommerce")
     params = F.col("event_params")
-    lifted = {name: param_value(params, key, slot, on_repeat).alias(name) for name, key, slot in LIFTED_PARAMS}
+    lifted = {name: param_value(params, key, slot).alias(name) for name, key, slot in LIFTED_PARAMS}
     projection = {
         "event_id": F.col("event_id"),
         "date_key": local_date(F.col("event_date")),
@@ -158,16 +158,16 @@ def _fact_projection(on_repeat: str = "error") -> list[Column]:
     return out
 
 
-def flatten_events(with_ids: DataFrame, on_repeat: str = "error") -> DataFrame:
+def flatten_events(with_ids: DataFrame) -> DataFrame:
     """One 66-column fact row per export row that already carries ``event_id``."""
-    return with_ids.select(*_fact_projection(on_repeat))
+    return with_ids.select(*_fact_projection())
 
 
-def pivot_event_params(with_ids: DataFrame, on_repeat: str = "error") -> DataFrame:
+def pivot_event_params(with_ids: DataFrame) -> DataFrame:
     """The eight lifted parameters of each row as typed columns, beside ``event_id``."""
     params = F.col("event_params")
     return with_ids.select(
-        "event_id", *[param_value(params, key, slot, on_repeat).alias(name) for name, key, slot in LIFTED_PARAMS]
+        "event_id", *[param_value(params, key, slot).alias(name) for name, key, slot in LIFTED_PARAMS]
     )
 
 

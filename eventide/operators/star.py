@@ -170,13 +170,6 @@ def in_period(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return df.where(F.col("date_key").between(F.lit(start), F.lit(end)))
 
 
-def slice_fact(star: Star, fact_name: str, sel: Selection, by=()) -> DataFrame:
-    """Fact rows of the selection's period that pass its filters, labelled with ``by``."""
-    df = in_period(star[fact_name], sel.start, sel.end)
-    df = apply_filters(star, fact_name, df, sel)
-    return label(star, fact_name, df, by) if by else df
-
-
 def active_dates(star: Star) -> DataFrame:
     """Calendar days on which at least one session starts."""
     return star["fact_sessions"].select("date_key").distinct()

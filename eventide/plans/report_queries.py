@@ -51,6 +51,23 @@ def kpis_by_device_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.kpis(star, sel, ["device_category", "country"])
 
 
+def kpis_by_channel_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight KPIs per first-touch default channel group."""
+    star, sel = report_context(spark, source_dir)
+    group = "first_user_default_channel_group"
+    return K.kpis(star, sel, [group]).withColumnRenamed(group, "channel_group")
+
+
+def filtered_selection(
+    spark: SparkSession, source_dir: str, device_category: str | None = "mobile", country: str | None = "United States"
+) -> DataFrame:
+    """The eight KPIs of one device category and one country; a filter given as None keeps everything."""
+    star, sel = report_context(spark, source_dir)
+    chosen = {"device_category": device_category, "country": country}
+    filters = tuple((name, (value,)) for name, value in chosen.items() if value is not None)
+    return K.kpi_totals(star, Selection(sel.start, sel.end, filters))
+
+
 def share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source's share of users, new users, sessions and revenue of the recomputed total."""
     star, sel = report_context(spark, source_dir)
@@ -174,6 +191,12 @@ def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.product_sales(star, sel)
 
 
+def product_sales_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold and item revenue by product brand, by category and by coupon."""
+    star, sel = report_context(spark, source_dir)
+    return A.product_sales_breakdown(star, sel)
+
+
 def carted_not_bought(spark: SparkSession, source_dir: str) -> DataFrame:
     star, sel = report_context(spark, source_dir)
     return A.carted_not_bought(star, sel)

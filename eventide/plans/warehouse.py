@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from eventide.operators import dimensions as D
 from eventide.operators import flatten as FL
 from eventide.operators.star import ALL_TABLES, Star
-from eventide.session import list_children, path_exists
+from eventide.session import list_children, path_exists, scratch_path
 from eventide.sources.export import export_schema, scan_export
 
 DAY_TABLES = ("fact_events", "fact_event_items", "bridge_event_params", "bridge_user_properties")
@@ -69,10 +69,10 @@ class Warehouse:
     def star(self) -> Star:
         return Star({name: self.read(name) for name in ALL_TABLES})
 
-    def stored_days(self, name: str = "fact_events") -> list[dt.date]:
+    def stored_days(self, name: str = "fact_events", column: str = "date_key") -> list[dt.date]:
         out = []
         for child in list_children(self.spark, self.path(name)):
-            if child.startswith("date_key="):
+            if child.startswith(f"{column}="):
                 out.append(dt.date.fromisoformat(child.split("=", 1)[1]))
         return sorted(out)
 
@@ -145,11 +145,11 @@ def _write_days(df: DataFrame, path: str) -> None:
     )
 
 
-def _clear_day(spark: SparkSession, schema: T.StructType, path: str, day: dt.date) -> None:
+def _clear_day(spark: SparkSession, schema: T.StructType, path: str, day: dt.date, column: str = "date_key") -> None:
     """Replace one stored day with an empty file set (the day then holds no rows)."""
-    data_fields = [f for f in schema.fields if f.name != "date_key"]
+    data_fields = [f for f in schema.fields if f.name != column]
     empty = spark.createDataFrame([], T.StructType(data_fields))
-    empty.write.mode("overwrite").parquet(f"{path}/date_key={day.isoformat()}")
+    empty.write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
 
 
 def replace_date_window(
@@ -207,6 +207,10 @@ def replace_date_window(
                 .partitionBy("shard_date")
                 .parquet(wh.path(QUARANTINE))
             )
+            stored_shards = set(wh.stored_days(QUARANTINE, "shard_date")) & window_days
+            held_shards = {r[0] for r in held.select("shard_date").distinct().collect()} if stored_shards else set()
+            for day in sorted(stored_shards - held_shards):
+                _clear_day(spark, table_schema(spark, QUARANTINE), wh.path(QUARANTINE), day, "shard_date")
 
         publish("fact_events")
         run_concurrently([lambda n=n: publish(n) for n in DAY_TABLES[1:]] + [quarantine])
@@ -218,7 +222,9 @@ def replace_date_window(
 def build_models(spark: SparkSession, warehouse: str, today: dt.date) -> None:
     """Rebuild every dimension, the calendar and the session fact from all stored days.
 
-    Dimensions are rebuilt whole, never merged.  An empty fact is an error.
+    Dimensions are rebuilt whole, never merged.  An empty fact is an error.  All
+    tables are computed into a scratch folder first and replace the stored ones only
+    when every one of them has succeeded, so a failing rebuild changes none.
     """
     wh = Warehouse(spark, warehouse)
     fact = wh.read("fact_events")
@@ -226,7 +232,10 @@ def build_models(spark: SparkSession, warehouse: str, today: dt.date) -> None:
         raise ValueError("the event fact is empty: load a window before building the models")
     items = wh.read("fact_event_items")
     tables = model_tables(spark, fact, items, today)
-    run_concurrently([lambda name=name, df=df: write_model(df, wh.path(name), name) for name, df in tables.items()])
+    staged = scratch_path(spark, "models")
+    run_concurrently([lambda name=name, df=df: df.write.parquet(f"{staged}/{name}") for name, df in tables.items()])
+    ready = {name: spark.read.schema(df.schema).parquet(f"{staged}/{name}") for name, df in tables.items()}
+    run_concurrently([lambda name=name, df=df: write_model(df, wh.path(name), name) for name, df in ready.items()])
 
 
 def write_model(df: DataFrame, path: str, name: str) -> None:

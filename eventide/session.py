@@ -93,13 +93,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def path_signature(spark: SparkSession, path: str) -> tuple[int, int]:
     """(modification time, length) of a file or folder, to notice when an input changed."""
     fs, hpath = _fs(spark, path)

@@ -14,8 +14,8 @@ however late, must count.
 * :func:`stream_daily_kpis` keeps running daily counts with Spark's own state:
   a streaming aggregation for events, purchases and revenue, streaming
   deduplication for distinct devices, and a per-session earliest day.
-* :func:`stream_sessions` maintains session rows from the stream of stored fact
-  rows with a streaming aggregation over (device, session id).
+* :func:`stream_sessions` maintains session rows: each batch of stored fact rows
+  has its (device, session id) pairs computed again from all their stored events.
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ def stream_fact_events(spark: SparkSession, source: str, warehouse: str, max_fil
             )
             kept = batch.where(own)
             with_ids = _number_batch(spark, kept, fact_path, batch_id)
-            rows = FL.flatten_events(with_ids, on_repeat="first")
+            rows = FL.flatten_events(with_ids)
             _write_batch(rows, fact_path, batch_id, ["date_key"])
             rows.write.mode("overwrite").parquet(f"{changes_path}/batch_{batch_id:012d}")
         finally:
@@ -138,7 +138,7 @@ def _daily_rows(stream: DataFrame) -> DataFrame:
     return kept.select(
         FL.local_date(F.col("event_date")).alias("date_key"),
         F.col("user_pseudo_id").alias("user_key"),
-        param_value(F.col("event_params"), "ga_session_id", "int_value", on_repeat="first").alias("session_id"),
+        param_value(F.col("event_params"), "ga_session_id", "int_value").alias("session_id"),
         F.col("event_name"),
         F.col("ecommerce")["purchase_revenue_in_usd"].alias("revenue"),
     )
@@ -209,15 +209,30 @@ def daily_kpi_state(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def stream_sessions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Maintain sessions from the stream of stored fact rows; return the current session table."""
+    """Maintain sessions from the stream of stored fact rows; return the current session table.
+
+    Sessions touched by a batch are computed again from their stored events, so a
+    batch that the fact stream repeated after a stop is counted once.
+    """
     changes = f"{warehouse}/{CHANGES}"
     schema = spark.read.parquet(f"{changes}/*").schema
     rows = spark.readStream.schema(schema).parquet(f"{changes}/*")
-    grouped = rows.where(F.col("session_id").isNotNull()).groupBy("user_key", "session_id").agg(
-        *D.session_aggregates()
-    )
     path = f"{warehouse}/stream_sessions"
-    _run_update(grouped, path, f"{warehouse}/_checkpoints/stream_sessions", [])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.where(F.col("session_id").isNotNull()).select(F.col("user_key").alias("_u"), F.col("session_id").alias("_s"))
+        fact = stored_stream_fact(batch.sparkSession, warehouse)
+        same = fact["user_key"].eqNullSafe(F.col("_u")) & (fact["session_id"] == F.col("_s"))
+        events = fact.join(touched.distinct(), same, "left_semi")
+        _write_batch(events.groupBy("user_key", "session_id").agg(*D.session_aggregates()), path, batch_id, [])
+
+    query = (
+        rows.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{warehouse}/_checkpoints/stream_sessions")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return session_state(spark, warehouse)
 
 

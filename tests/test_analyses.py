@@ -2,15 +2,17 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import analyses as A
 from eventide.operators import flatten as FL
+from eventide.operators import kpis as K
 from eventide.operators import quality as Q
 from eventide.operators.star import Selection, Star
 from eventide.plans.warehouse import Warehouse, refresh_window
 from eventide.streaming import intraday as S
-from tests.rows import event, frame, micros, write_export
+from tests.rows import event, frame, item, micros, param, write_export
 
 DAY = dt.date(2025, 11, 20)
 
@@ -99,3 +101,49 @@ def test_stream_numbers_ids_over_the_whole_stream_and_survives_restart(spark, sc
     sessions = S.stream_sessions(spark, wh).collect()
     first = [r for r in sessions if r["user_key"] == "a"][0]
     assert first["entrance_page"] == "/first" and first["event_count"] == 3
+
+    # the fact stream stopped before its commit and wrote its last batch again
+    changes = f"{wh}/{S.CHANGES}/batch_{2:012d}"
+    rows = spark.read.parquet(changes)
+    spark.createDataFrame(rows.collect(), rows.schema).write.mode("overwrite").parquet(changes)
+    again = [r for r in S.stream_sessions(spark, wh).collect() if r["user_key"] == "a"]
+    assert [r["event_count"] for r in again] == [3]
+
+
+def test_stream_fails_on_a_repeated_lifted_parameter(spark, scratch):
+    twice = event(DAY, micros(DAY, 9), "page_view", session=1, params=[param("ga_session_id", integer=2)])
+    files = f"{scratch}/twice"
+    frame(spark, [twice]).coalesce(1).write.parquet(files)
+    with pytest.raises(Exception):
+        S.stream_fact_events(spark, files, f"{scratch}/wh")
+
+
+def test_long_chains_of_devices_are_one_person(spark):
+    # device k shares one made-up id with device k - 1 and another with device k + 1
+    rows = [(f"d{k:03d}", f"id{k + side:03d}") for k in range(200) for side in (0, 1)] + [("alone", None)]
+    people = {r["user_key"]: (r["person_key"], r["group_size"]) for r in A.stitch_users(spark.createDataFrame(rows, "user_key string, user_id string")).collect()}
+    assert people.pop("alone") == ("alone", 1)
+    assert set(people.values()) == {("d000", 200)}
+
+
+def test_filters_groups_and_product_breakdown(spark, scratch):
+    shop = lambda brand, coupon, revenue, quantity=1: item(f"i-{brand}", quantity=quantity, revenue=revenue) | {"item_brand": brand, "item_category": "cat", "coupon": coupon}
+    rows = [
+        event(DAY, micros(DAY, 9), "session_start", user="a", session=1, category="mobile", country="Narnia"),
+        event(DAY, micros(DAY, 10), "purchase", user="a", session=1, revenue=9.0, items=[shop("X", "C1", 4.0), shop("Y", None, 5.0, None)]),
+        event(DAY, micros(DAY, 11), "session_start", user="b", session=2, category="desktop", source=("(direct)", "(none)", None)),
+        event(DAY, micros(DAY, 12), "purchase", user="b", session=2, revenue=1.0, category="desktop", items=[shop("X", "C1", 1.0)], source=("(direct)", "(none)", None)),
+    ]
+    refresh_window(spark, write_export(spark, rows, f"{scratch}/src"), f"{scratch}/wh", DAY, DAY, DAY)
+    star = Warehouse(spark, f"{scratch}/wh").star()
+    chosen = K.kpi_totals(star, Selection(DAY, DAY, (("device_category", ("mobile",)), ("country", ("Narnia",))))).first()
+    assert (chosen["users"], chosen["sessions"], chosen["purchases"], chosen["revenue"]) == (1, 1, 1, 9.0)
+    nothing = K.kpi_totals(star, Selection(DAY, DAY, (("device_category", ("tv",)),))).first()
+    assert set(nothing.asDict().values()) == {None}
+    groups = {r[0]: r["revenue"] for r in K.kpis(star, Selection(DAY, DAY), ["first_user_default_channel_group"]).collect()}
+    assert groups == {"Organic Search": 9.0, "Direct": 1.0}
+    sales = {tuple(r)[:2]: tuple(r)[2:] for r in A.product_sales_breakdown(star, Selection(DAY, DAY)).collect()}
+    assert sales == {
+        ("brand", "X"): (2, 2, 5.0), ("brand", "Y"): (1, None, 5.0), ("category", "cat"): (3, 2, 10.0),
+        ("coupon", "C1"): (2, 2, 5.0), ("coupon", None): (1, None, 5.0),
+    }

@@ -82,7 +82,11 @@ def test_backfill_resumes_and_equals_one_load(spark, scratch):
     assert L.backfill(spark, src, chunked, D1, D2, 1, TODAY, stop_after=1) is False
     assert L.backfill(spark, src, chunked, D1, D2, 1, TODAY) is True
     assert _fact(spark, one) == _fact(spark, chunked)
-    assert spark.read.parquet(f"{chunked}/_loads/backfill_chunks").count() == 2
+    # two chunks and the row that closes the finished backfill
+    assert spark.read.parquet(f"{chunked}/_loads/backfill_chunks").count() == 3
+    grown = write_export(spark, _rows() + [event(D1, micros(D1, 11), "page_view", user="late")], f"{scratch}/grown")
+    assert L.backfill(spark, grown, chunked, D1, D2, 1, TODAY) is True
+    assert len(_fact(spark, chunked)) == len(_fact(spark, one)) + 1
 
 
 def test_incremental_sessions_equal_a_rebuild(spark, scratch):
@@ -136,3 +140,47 @@ def test_merge_intraday_prefers_daily_shards(spark, scratch):
     first = {r["date_key"]: (r["origin"], r["events"]) for r in L.merge_intraday(spark, daily, streamed, wh).collect()}
     again = {r["date_key"]: (r["origin"], r["events"]) for r in L.merge_intraday(spark, daily, streamed, wh).collect()}
     assert first == again == {D1: ("daily", 1), D2: ("intraday", 1)}
+
+
+def test_merge_picks_up_streamed_rows_changed_shards_and_cleared_days(spark, scratch):
+    view = lambda day, hour, user: event(day, micros(day, hour), "page_view", user=user)
+    wh = f"{scratch}/wh"
+    merged = lambda daily, streamed: {r["date_key"]: (r["origin"], r["events"]) for r in L.merge_intraday(spark, daily, streamed, wh).collect()}
+    daily = write_export(spark, [view(D1, 9, "a")], f"{scratch}/daily")
+    streamed = write_export(spark, [view(D2, 9, "b")], f"{scratch}/stream")
+    assert merged(daily, streamed) == {D1: ("daily", 1), D2: ("intraday", 1)}
+    more = write_export(spark, [view(D2, 9, "b"), view(D2, 10, "c")], f"{scratch}/stream2")
+    grown = write_export(spark, [view(D1, 9, "a"), view(D1, 10, "d"), view(D1, 11, "e")], f"{scratch}/daily2")
+    assert merged(grown, more) == {D1: ("daily", 3), D2: ("intraday", 2)}
+    replace_date_window(spark, grown, wh, D1, D2)  # the daily export has no shard for the second day
+    assert Warehouse(spark, wh).read("fact_events").count() == 3
+    assert merged(grown, more) == {D1: ("daily", 3), D2: ("intraday", 2)}
+
+
+def test_clean_reload_clears_the_quarantine(spark, scratch):
+    wh = f"{scratch}/wh"
+    replace_date_window(spark, write_export(spark, _rows(), f"{scratch}/v1"), wh, D1, D2)
+    held = lambda: spark.read.parquet(f"{wh}/_quarantine/export_rows").count()
+    assert held() == 1
+    clean = [r for r in _rows() if r["event_date"] == r["shard_date"].strftime("%Y%m%d")]
+    replace_date_window(spark, write_export(spark, clean, f"{scratch}/v2"), wh, D1, D2)
+    assert held() == 0
+
+
+def test_failed_model_rebuild_keeps_the_stored_models(spark, scratch, monkeypatch):
+    from eventide.plans import warehouse as W
+
+    wh = f"{scratch}/wh"
+    refresh_window(spark, write_export(spark, _rows(), f"{scratch}/src"), wh, D1, D2, TODAY)
+    counts = lambda: {t: Warehouse(spark, wh).read(t).count() for t in W.MODEL_TABLES}
+    before, right = counts(), W.model_tables
+
+    def failing(*args):
+        tables = right(*args)
+        tables["dim_user"] = tables["dim_user"].withColumn("user_id", F.raise_error(F.lit("made to fail")).cast("string"))
+        return tables
+
+    monkeypatch.setattr(W, "model_tables", failing)
+    with pytest.raises(Exception, match="made to fail"):
+        W.build_models(spark, wh, TODAY)
+    assert counts() == before and before["dim_user"] > 0
