@@ -1,7 +1,7 @@
 """Flattening the nested export into the fact, item, parameter and property grains.
 
 ``with_event_id`` numbers rows that agree on user, event name, timestamp and
-upload batch; that is the only shuffle of the load.  Groups are tiny (true
+upload batch; each day table is shuffled once more when it is written.  Groups are tiny (true
 duplicates), so hashing on the four columns spreads even a device that sends a
 large share of all rows.  Everything else here is a per-row projection or an
 ``explode`` and runs inside one stage.
