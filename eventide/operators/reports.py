@@ -1,9 +1,9 @@
 """Report figures: scorecards, trends, per-source tables, variances, movers, rankings and quality.
 
 Every figure is one aggregation of the facts (both windows in one pass) followed
-by window functions over the small per-member result.  Windows without a
-partition run over members (traffic sources, countries, device categories), never
-over fact rows.  Ties are kept: rankings are ``rank``/``dense_rank`` filters, not
+by one-row totals and maxima joined back to the members.  Members such as referring
+sites grow with the data, so only their distinct values are ranked in one task; the
+few countries and device categories are ranked directly.  Ties are kept: rankings are ``rank``/``dense_rank`` filters, not
 ``limit``, so a tie at the cut can return more than n rows.
 """
 
@@ -20,8 +20,16 @@ from eventide.operators.star import ATTRIBUTE_OWNER, Selection, Star
 BAR_HEADROOM = 1.15
 
 
-def _per_kpi() -> Window:
-    return Window.partitionBy("kpi_order")
+def _with_largest(members: DataFrame, value: Column) -> DataFrame:
+    """Add ``_largest``, the greatest value of each KPI over all members."""
+    return members.join(F.broadcast(members.groupBy("kpi_order").agg(F.max(value).alias("_largest"))), "kpi_order")
+
+
+def _with_rank(members: DataFrame, value: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Add the dense ``rank`` of a non-NULL value, greatest first."""
+    order = Window.partitionBy(*within).orderBy(F.col(value).desc())
+    values = members.select(*within, value).distinct()
+    return members.join(values.withColumn("rank", F.dense_rank().over(order).cast("int")), [*within, value])
 
 
 def kpi_scorecard(star: Star, cmp: C.Comparison) -> DataFrame:
@@ -58,11 +66,12 @@ def actual_vs_previous(star: Star, cmp: C.Comparison, by=("traffic_source",)) ->
     """Both periods on one scale per KPI, and whether a member fell below its previous value."""
     by = list(by)
     long = C.kpi_long(star, cmp, by)
-    scale = F.lit(BAR_HEADROOM) * F.max(F.greatest(F.col("value"), F.col("previous"))).over(_per_kpi())
+    scaled = _with_largest(long, F.greatest("value", "previous"))
+    scale = F.lit(BAR_HEADROOM) * F.col("_largest")
     below = F.coalesce(
         F.col("previous").isNotNull() & (F.coalesce(F.col("value"), F.lit(0.0)) < F.col("previous")), F.lit(False)
     )
-    return long.select(*by, "kpi_order", "value", "previous", scale.alias("scale_max"), below.alias("below_previous"))
+    return scaled.select(*by, "kpi_order", "value", "previous", scale.alias("scale_max"), below.alias("below_previous"))
 
 
 def absolute_variance(star: Star, cmp: C.Comparison, by=("traffic_source",)) -> DataFrame:
@@ -71,9 +80,8 @@ def absolute_variance(star: Star, cmp: C.Comparison, by=("traffic_source",)) ->
     long = C.kpi_long(star, cmp, by)
     defined = F.lit(cmp.available) & F.col("value").isNotNull()
     d = F.when(defined, F.col("value") - F.coalesce(F.col("previous"), F.lit(0.0)))
-    with_delta = long.select(*by, "kpi_order", d.alias("delta"))
-    biggest = F.max(F.abs(F.col("delta"))).over(_per_kpi())
-    return with_delta.select(*by, "kpi_order", "delta", ratio(F.col("delta"), biggest).alias("relative"))
+    with_delta = _with_largest(long.select(*by, "kpi_order", d.alias("delta")), F.abs("delta"))
+    return with_delta.select(*by, "kpi_order", "delta", ratio(F.col("delta"), F.col("_largest")).alias("relative"))
 
 
 def relative_variance(star: Star, cmp: C.Comparison, by=("traffic_source",)) -> DataFrame:
@@ -101,17 +109,16 @@ def top_movers(star: Star, cmp: C.Comparison, by: str = "traffic_source", n: int
     """Members densely ranked by absolute change per KPI; non-zero changes only, none without comparison."""
     long = C.kpi_long(star, cmp, [by])
     change = F.coalesce(F.col("value"), F.lit(0.0)) - F.coalesce(F.col("previous"), F.lit(0.0))
-    ranked = long.select(
+    changes = long.select(
         "kpi_order",
         by,
         F.coalesce(F.col(by), F.lit("(not set)")).alias("display_name"),
         change.alias("change"),
         C.change_pct(F.col("value"), F.col("previous")).alias("change_pct"),
-    ).withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("kpi_order").orderBy(F.abs(F.col("change")).desc()))
-    )
-    out = ranked.where((F.col("rank") <= n) & (F.col("change") != 0) & F.lit(cmp.available))
-    return out.select("kpi_order", by, "display_name", F.col("rank").cast("int").alias("rank"), "change", "change_pct")
+        F.abs(change).alias("_size"),
+    ).where((F.col("change") != 0) & F.lit(cmp.available))
+    out = _with_rank(changes, "_size", ("kpi_order",)).where(F.col("rank") <= n)
+    return out.select("kpi_order", by, "display_name", "rank", "change", "change_pct")
 
 
 def lift_and_drag(star: Star, cmp: C.Comparison, by: str = "traffic_source") -> DataFrame:
@@ -208,12 +215,14 @@ def _active_members(star: Star, sel: Selection, by: str) -> DataFrame:
     total = K.kpi_totals(star, sel).select(
         F.col("sessions").alias("_all_sessions"), F.coalesce(F.col("ecvr"), F.lit(0.0)).alias("_bench_ecvr")
     )
-    everyone = Window.partitionBy()
-    return (
-        per.crossJoin(F.broadcast(total))
-        .withColumn("share", ratio(F.col("sessions"), F.col("_all_sessions")))
-        .withColumn("_active", F.count(F.lit(1)).over(everyone))
-        .withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("sessions").desc())).cast("int"))
+    largest = per.agg(
+        F.count(F.lit(1)).alias("_active"),
+        F.max("sessions").alias("_most_sessions"),
+        F.max(F.coalesce("ecvr", F.lit(0.0))).alias("_best_ecvr"),
+    )
+    one_row = total.crossJoin(largest)
+    return _with_rank(per, "sessions").crossJoin(F.broadcast(one_row)).withColumn(
+        "share", ratio(F.col("sessions"), F.col("_all_sessions"))
     )
 
 
@@ -258,12 +267,12 @@ def quality_quadrant(
 ) -> DataFrame:
     """Share against conversion as 0-100 positions, with the two threshold lines."""
     active = _active_members(star, sel, by)
-    everyone = Window.partitionBy()
     e = F.coalesce(F.col("ecvr"), F.lit(0.0))
+    largest_share = ratio(F.col("_most_sessions"), F.col("_all_sessions"))
     placed = (
         active.withColumn("_e", e)
-        .withColumn("_x_max", F.greatest(F.lit(0.01), F.lit(BAR_HEADROOM) * F.max("share").over(everyone)))
-        .withColumn("_y_max", F.greatest(F.lit(0.001), F.lit(BAR_HEADROOM) * F.max("_e").over(everyone)))
+        .withColumn("_x_max", F.greatest(F.lit(0.01), F.lit(BAR_HEADROOM) * largest_share))
+        .withColumn("_y_max", F.greatest(F.lit(0.001), F.lit(BAR_HEADROOM) * F.col("_best_ecvr")))
     )
     return placed.where(F.col("rank") <= n).select(
         by,
