@@ -3,8 +3,8 @@
 Every dimension keeps one row per key with the attributes of the key's latest
 event.  "Latest" is the greatest ``(event_timestamp, event_id)``, NULL
 timestamps lowest, computed with ``max_by`` over a struct: it aggregates
-partially on the map side, so a key that carries a third of all events costs no
-more than any other (no per-key sort, no collected lists).
+partially on the map side, so only one row per key and task is shuffled, also for a
+key that carries a third of all events.  Spark sorts each task's rows by key for it.
 """
 
 from __future__ import annotations
