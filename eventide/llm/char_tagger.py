@@ -1,6 +1,6 @@
 """A character tagger: a bidirectional LSTM under a conditional random field, in numpy.
 
-Sequences are windows of one length, as rows of character classes; 0 is padding.
+Sequences are windows, as rows of character classes; 0 is padding.
 Tags are numbers.  Transitions that training never saw stay expensive, so decoded
 paths are well formed.
 """
@@ -21,8 +21,8 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def _run_lstm(rows: np.ndarray, w: dict[str, np.ndarray], keep: bool) -> tuple[np.ndarray, list]:
-    """States of every position; ``keep`` also returns what the gradient needs."""
+def _run_lstm(rows: np.ndarray, w: dict[str, np.ndarray]) -> tuple[np.ndarray, list]:
+    """States of every position, and what the gradient needs."""
     size = w["u"].shape[0]
     h = c = np.zeros((len(rows), size), dtype=np.float32)
     states, kept = np.zeros((rows.shape[1], len(rows), size), dtype=np.float32), []
@@ -32,8 +32,7 @@ def _run_lstm(rows: np.ndarray, w: dict[str, np.ndarray], keep: bool) -> tuple[n
         g = np.tanh(gates[:, 3 * size :])
         before, c = c, f * c + i * g
         squashed = np.tanh(c)
-        if keep:
-            kept.append((h, before, i, f, o, g, squashed))
+        kept.append((h, before, i, f, o, g, squashed))
         h = o * squashed
         states[t] = h
     return states, kept
@@ -68,28 +67,74 @@ class CharTagger:
         lstm = lambda: {"x": make(classes, 4 * size), "u": make(size, 4 * size)}
         return cls(lstm(), lstm(), {"w": make(2 * size, tags), "b": make(tags), "move": make(tags, tags)})
 
-    def _emissions(self, rows: np.ndarray, keep: bool = False):
-        ahead, a = _run_lstm(rows, self.forward, keep)
-        back, b = _run_lstm(rows[:, ::-1], self.backward, keep)
+    def _emissions(self, rows: np.ndarray):
+        ahead, a = _run_lstm(rows, self.forward)
+        back, b = _run_lstm(rows[:, ::-1], self.backward)
         both = np.concatenate([ahead, back[::-1]], axis=2)
         return both @ self.output["w"] + self.output["b"], both, a, b
 
+    def _add_scores(self, steps: np.ndarray, weights: dict[str, np.ndarray], output: np.ndarray, out: np.ndarray) -> None:
+        """Add what one direction says about every tag; ``steps`` and ``out`` run in its reading order.
+
+        The same recursion as in training, with one column per sequence and all gates in one call.
+        """
+        size, count = len(weights["u"]), steps.shape[1]
+        # 1 / (1 + exp(-x)) is the gate itself, and tanh(x) is twice the gate of 2 x, less 1.
+        factor = np.repeat(np.float32([-1, -2]), [3 * size, size])
+        inputs, inner = weights["x"] * factor, np.ascontiguousarray((weights["u"] * factor).T)
+        outer = np.ascontiguousarray(output.T)
+        h, c, squashed = (np.zeros((size, count), dtype=np.float32) for _ in range(3))
+        gates = np.empty((4 * size, count), dtype=np.float32)
+        i, f, o, g = np.split(gates, 4)
+        for symbols, scores in zip(steps, out):
+            np.matmul(inner, h, out=gates)
+            gates += inputs.take(symbols, axis=0).T
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            g *= 2
+            g -= 1
+            c *= f
+            i *= g
+            c += i
+            np.exp(np.multiply(c, -2, out=squashed), out=squashed)
+            squashed += 1
+            np.divide(2, squashed, out=squashed)
+            squashed -= 1
+            np.multiply(o, squashed, out=h)
+            scores += outer @ h
+
     def decode(self, rows: np.ndarray) -> np.ndarray:
         """The best tag path of every row."""
-        scores = self._emissions(rows)[0]
-        best, back = scores[0], []
-        for t in range(1, len(scores)):
-            paths = best[:, :, None] + self.output["move"]
-            back.append(paths.argmax(axis=1))
-            best = paths.max(axis=1) + scores[t]
-        tags = [best.argmax(axis=1)]
-        for step in reversed(back):
-            tags.append(step[np.arange(len(rows)), tags[-1]])
+        size, steps = len(self.forward["u"]), np.ascontiguousarray(rows.T)
+        scores = np.empty((len(steps), len(self.output["b"]), len(rows)), dtype=np.float32)
+        scores[:] = self.output["b"][:, None]
+        with np.errstate(over="ignore"):
+            self._add_scores(steps, self.forward, self.output["w"][:size], scores)
+            self._add_scores(steps[::-1], self.backward, self.output["w"][size:], scores[::-1])
+        # Tag 0 throughout is the best path where no step with another tag can gain
+        # anything, even with the best transitions into it and back to 0.
+        move = self.output["move"]
+        gain = np.maximum(move.max(axis=0) - move[0, 0], 0)[1:] + max(0, (move[1:, 0] - move[0, 0]).max())
+        open_rows = np.zeros(len(rows), dtype=bool)
+        for step in scores:
+            open_rows |= (step[1:] + gain[:, None] >= step[0]).any(axis=0)
+        tags = np.zeros(rows.shape, dtype=np.int64)
+        tags[open_rows] = self._best_paths(scores[:, :, open_rows])
+        return tags
+
+    def _best_paths(self, scores: np.ndarray) -> np.ndarray:
+        move, best = self.output["move"], scores.copy()
+        for t in range(1, len(best)):
+            best[t] += (best[t - 1][:, None] + move[:, :, None]).max(axis=0)
+        tags = [best[-1].argmax(axis=0)]
+        for before in best[-2::-1]:
+            tags.append((before + move[:, tags[-1]]).argmax(axis=0))
         return np.stack(tags[::-1], axis=1)
 
     def _gradient(self, rows: np.ndarray, tags: np.ndarray) -> tuple[float, list[dict]]:
         """Negative log-likelihood per row and its gradient, by the forward-backward recursions."""
-        scores, both, a, b = self._emissions(rows, keep=True)
+        scores, both, a, b = self._emissions(rows)
         scores = scores.astype(np.float64)
         move = self.output["move"].astype(np.float64)
         length, n, k = scores.shape

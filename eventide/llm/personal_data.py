@@ -3,8 +3,9 @@
 Patterns with checks (digit counts, Luhn sums, number ranges) find the usual
 spellings.  A character tagger, trained on labelled spans of the corpus and on
 other spellings of them, adds spans that the patterns miss, such as phone numbers
-without a plus sign.  It reads overlapping windows; spans from all windows of a
-text are reconciled together, and pattern spans always stay.
+without a plus sign or addresses with a spelled-out at.  It reads every text in
+overlapping windows; spans from all windows of a text are reconciled together, and
+pattern spans always stay.
 """
 
 from __future__ import annotations
@@ -22,11 +23,16 @@ from pyspark.sql import types as T
 from eventide.llm.char_tagger import CharTagger
 
 KINDS = ("email", "ip", "card", "phone")
-WINDOW, STRIDE = 80, 40
+# Neighbouring windows share more characters than the longest address has (254), so one of them sees all of it.
+WINDOW, STRIDE = 2048, 1792
+# Length of the windows that the tagger learns from.
+LESSON = 80
+# So many windows are sorted by length and then tagged in groups.
+WAITING, GROUP = 4096, 512
 Span = tuple[int, int, int]  # start, end, number of the kind
 
-# Every kind of personal data here holds a digit or an at sign.
-TRIGGER = re.compile(r"[0-9@]")
+# Surroundings with one of these may hold personal data that no pattern labels.
+_UNSURE = re.compile(r"[0-9@]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Later starts inside a run of digits cannot match where its first digit does not.
@@ -80,7 +86,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 # Character classes: 0 padding, 1 lower case, 2 upper case, 3 digit, 4 white space, 5 other, then ASCII signs.
-_CLASS = np.full(128, 5, dtype=np.int64)
+_CLASS = np.full(128, 5, dtype=np.uint8)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 4
 _CLASS[48:58], _CLASS[65:91], _CLASS[97:123] = 3, 2, 1
 _signs = [c for c in range(33, 127) if _CLASS[c] == 5]
@@ -90,7 +96,7 @@ CLASSES = 6 + len(_signs)
 
 def _classes(text: str) -> np.ndarray:
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    return np.where(points < 128, _CLASS[np.minimum(points, 127)], np.where(points == 160, 4, 1))
+    return np.where(points < 128, _CLASS[np.minimum(points, 127)], np.where(points == 160, np.uint8(4), np.uint8(1)))
 
 
 def _tags(length: int, spans: list[Span]) -> np.ndarray:
@@ -102,14 +108,28 @@ def _tags(length: int, spans: list[Span]) -> np.ndarray:
     return tags
 
 
-def _windows(text: str) -> tuple[list[int], np.ndarray]:
-    """Overlapping windows that hold a digit or an at sign; the others cannot hold personal data."""
-    starts = sorted({max(0, k) * STRIDE for m in TRIGGER.finditer(text) for k in (m.start() // STRIDE - 1, m.start() // STRIDE)})
-    padded = np.concatenate([_classes(text), np.zeros(WINDOW, dtype=np.int64)])
-    return starts, np.stack([padded[s : s + WINDOW] for s in starts])
+def _windows(text: str) -> tuple[list[int], list[np.ndarray]]:
+    """Starts and character classes of the overlapping windows that cover the text."""
+    classes = _classes(text)
+    starts = list(range(0, max(len(text) - (WINDOW - STRIDE), 1), STRIDE))
+    return starts, [classes[s : s + WINDOW] for s in starts]
+
+
+def _tagged(windows: list[np.ndarray], tagger: CharTagger) -> list[np.ndarray]:
+    """Tags of every window; windows of like length are read together, so that little is padded."""
+    order = sorted(range(len(windows)), key=lambda k: len(windows[k]))
+    tags: list[np.ndarray] = [None] * len(windows)
+    for at in range(0, len(order), GROUP):
+        some = order[at : at + GROUP]
+        rows = np.zeros((len(some), len(windows[some[-1]])), dtype=np.uint8)
+        for row, k in zip(rows, some):
+            row[: len(windows[k])] = windows[k]
+        for row, k in zip(tagger.decode(rows), some):
+            tags[k] = row[: len(windows[k])]
+    return tags
 
 
-def _reconcile(text: str, starts: list[int], tags: np.ndarray, base: list[Span]) -> list[Span]:
+def _reconcile(text: str, starts: list[int], tags: list[np.ndarray], base: list[Span]) -> list[Span]:
     """One set of disjoint spans for the whole text.
 
     A span counts once per window that saw all of it; of overlapping ones those
@@ -121,10 +141,10 @@ def _reconcile(text: str, starts: list[int], tags: np.ndarray, base: list[Span])
         opened = np.flatnonzero(row % 2 == 1)
         for at in opened:
             end = at + 1
-            while end < WINDOW and row[end] == row[at] + 1:
+            while end < len(row) and row[end] == row[at] + 1:
                 end += 1
-            if (at > 0 or offset == 0) and (end < WINDOW or offset + end >= len(text)):
-                span = (int(offset + at), int(min(offset + end, len(text))), int(row[at] // 2))
+            if (at > 0 or offset == 0) and (end < len(row) or offset + end == len(text)):
+                span = (int(offset + at), int(offset + end), int(row[at] // 2))
                 votes[span] = votes.get(span, 0) + 1
     checks = {0: lambda s: "@" in s or "at" in s.lower(), 1: lambda s: s.count(".") == 3 and _small_parts(s), 2: is_card, 3: is_phone}
     taken = sorted((s, e) for s, e, _ in base)
@@ -144,22 +164,21 @@ def find_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[S
     out = [(b, b) for b in base]
     if tagger is None:
         return out
-    waiting: list[tuple[int, list[int], np.ndarray]] = []
+    waiting: list[tuple[int, list[int]]] = []
+    windows: list[np.ndarray] = []
 
     def flush() -> None:
-        if waiting:
-            rows = np.concatenate([w[2] for w in waiting])
-            tags = np.concatenate([tagger.decode(rows[at : at + 1024]) for at in range(0, len(rows), 1024)])
-            at = 0
-            for k, starts, own in waiting:
-                out[k] = (base[k], _reconcile(texts[k], starts, tags[at : at + len(own)], base[k]))
-                at += len(own)
-            waiting.clear()
+        tags = iter(_tagged(windows, tagger))
+        for k, starts in waiting:
+            out[k] = (base[k], _reconcile(texts[k], starts, [next(tags) for _ in starts], base[k]))
+        waiting.clear(), windows.clear()
 
     for k, text in enumerate(texts):
-        if TRIGGER.search(text):
-            waiting.append((k, *_windows(text)))
-            if sum(len(w[1]) for w in waiting) >= 1024:
+        if text:
+            starts, own = _windows(text)
+            waiting.append((k, starts))
+            windows += own
+            if len(windows) >= WAITING:
                 flush()
     flush()
     return out
@@ -178,28 +197,39 @@ def _respelled(piece: str, kind: int, rng: np.random.Generator) -> str:
     return piece
 
 
+def _longer(address: str, rng: np.random.Generator) -> str:
+    """The address with longer names before and after its at sign."""
+    name, host = address.split("@", 1)
+    more = lambda: "".join("abcdefghijklmnopqrstuvwxyz"[k] for k in rng.integers(0, 26, int(rng.integers(0, 30))))
+    return f"{name}{more()}@{more()}{host}"
+
+
 def training_windows(texts: list[str], seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Windows around labelled spans, half of them respelled, and number-like text without any."""
     rng = np.random.default_rng(seed)
     rows, tags = [], []
 
     def add(text: str, spans: list[Span]) -> None:
-        padded = np.concatenate([_classes(text)[:WINDOW], np.zeros(WINDOW, dtype=np.int64)])[:WINDOW]
-        rows.append(padded), tags.append(_tags(max(len(text), WINDOW), spans)[:WINDOW])
+        padded = np.concatenate([_classes(text)[:LESSON], np.zeros(LESSON, dtype=np.int64)])[:LESSON]
+        rows.append(padded), tags.append(_tags(max(len(text), LESSON), spans)[:LESSON])
 
     for text in texts:
         for start, end, kind in pattern_spans(text):
             lead = int(rng.integers(1, 30))
-            before, after = text[max(0, start - lead) : start], text[end : end + WINDOW]
-            if TRIGGER.search(before + after):
+            before, after = text[max(0, start - lead) : start], text[end : end + LESSON]
+            if _UNSURE.search(before + after):
                 continue
             for piece in (text[start:end], _respelled(text[start:end], kind, rng)):
                 add(before + piece + after, [(len(before), len(before) + len(piece), kind)])
+            if kind == 0:
+                piece = _respelled(_longer(text[start:end], rng), kind, rng)
+                add(before + piece + after, [(len(before), len(before) + len(piece), kind)])
             token = "".join("0123456789abcdefABCDEF-:/"[k] for k in rng.integers(0, 25, int(rng.integers(2, 24))))
             add(f"{before}{token}{after}", [])
             number = str(rng.integers(0, 10 ** int(rng.integers(1, 8))))
             add(f"{before}{number}{after}", [])
-    return np.array(rows).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
+            add(before + after, [])
+    return np.array(rows).reshape(-1, LESSON), np.array(tags).reshape(-1, LESSON)
 
 
 def fit_tagger(docs: DataFrame, sample: int = 350, size: int = 16, seed: int = 3) -> CharTagger | None:
@@ -225,8 +255,8 @@ _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 
 
 def _by_row(texts: pa.Array, tagger: CharTagger | None) -> tuple[list[str], dict[int, tuple[list[Span], list[Span]]]]:
-    """Spans of the rows that have a digit or an at sign; only these become Python strings."""
-    hits = pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False)).to_pylist()
+    """Texts that are not NULL, and their spans by row."""
+    hits = pc.indices_nonzero(pc.is_valid(texts)).to_pylist()
     strings = texts.take(pa.array(hits, pa.int64())).to_pylist()
     return strings, dict(zip(hits, find_spans(strings, tagger)))
 

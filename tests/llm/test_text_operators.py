@@ -146,6 +146,19 @@ def test_tagger_learns_other_spellings():
     assert set(base) <= set(spans) and personal_data.redact("a +1 b", [(2, 4, 3)]) == "a <phone> b"
 
 
+def test_spelled_out_addresses_are_found_wherever_they_stand():
+    np = pytest.importorskip("numpy")
+    rng = random.Random(4)
+    name = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(3, 9)))
+    lines = [f"{name()} {name()} write to {name()}.{name()}@{name()}.example.org before noon or later" for _ in range(150)]
+    tagger = personal_data.CharTagger.new(personal_data.CLASSES, 9, 16, np.random.default_rng(1))
+    tagger.fit(*personal_data.training_windows(lines), np.random.default_rng(1), epochs=10, rate=0.02)
+    address = "maria.winterbottom(at)correspondence.example.org"  # made up for the test
+    texts = [f"{'so it is ' * words}write to {address} before noon or later" for words in (0, 1, 3, 40, 190, 195, 199, 222, 226, 500)]
+    for text, (base, spans) in zip(texts, personal_data.find_spans(texts, tagger)):
+        assert base == [] and [text[s:e] for s, e, _ in spans] == [address]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
