@@ -2,9 +2,10 @@
 
 A text is read as a template: numbers, names and units become typed slots, other
 words stay.  Windows of templates are hashed; those of the benchmark are joined
-with those of the documents.  Matches along one alignment count only while their
-slots are consistent (each benchmark value stands for one document value and the
-other way round), which tells a re-parameterised question from similar phrasing.
+with those of the documents.  Along one alignment each benchmark value stands for one
+document value, the one it meets most often; windows with another value there do not
+count, which tells a re-parameterised question from similar phrasing.  Windows with
+the benchmark's own values always count.
 """
 
 from __future__ import annotations
@@ -146,16 +147,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("id").alias("doc_id"), "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("shift"), pairs.alias("pairs")
     )
     # One row per alignment; a question has few windows, so its slot pairs are few as well.
-    aligned = matched.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
-    )
-    different = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    consistent = (different("item_slots") == F.size("pairs")) & (different("slots") == F.size("pairs"))
-    changed = F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
+    aligned = matched.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_position", "pairs")).alias("windows"))
+    aligned = aligned.withColumn("met", F.flatten("windows.pairs")).withColumn("different", F.array_distinct("met"))
+    times = lambda p: F.size(F.filter("met", lambda q: q == p))
+    counted = F.transform("different", lambda p: F.struct(p["item_slots"].alias("value"), times(p).alias("times"), p["slots"].alias("stands_for")))
+    # Only alignments with a conflict are counted; in the others no pair is beaten.
+    aligned = aligned.withColumn("counted", F.when(F.size(F.array_distinct("different.item_slots")) < F.size("different"), counted))
+    beaten = lambda p: F.exists("counted", lambda c: (c["value"] == p["item_slots"]) & (c["stands_for"] != p["slots"]) & (c > F.struct(p["item_slots"], times(p), p["slots"])))
+    aligned = aligned.withColumn("beaten", F.filter("different", beaten))
+    changed = lambda w: F.exists(w["pairs"], lambda p: p["item_slots"] != p["slots"])
+    fitting = F.filter("windows", lambda w: ~changed(w) | ~F.arrays_overlap(w["pairs"], "beaten"))
     found = (
-        aligned.where(consistent)
+        aligned.select("doc_id", "item_id", fitting.alias("windows"))
+        .where(F.size("windows") > 0)
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("matched_windows"), F.max(changed).alias("reparameterised"))
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("windows.item_position")))).alias("matched_windows"),
+            F.max(F.exists("windows", changed)).alias("reparameterised"),
+        )
     )
     sizes = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("position").cast("int").alias("item_windows"))
     enough = F.col("matched_windows") >= F.least(F.col("item_windows"), F.lit(MATCHES))

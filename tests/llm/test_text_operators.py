@@ -111,16 +111,17 @@ def test_reworded_numbers_names_and_units_are_found(spark):
         [
             (1, f"Some words before. {QUESTION} and after."),
             (2, QUESTION.replace("Alice", "Robert").replace("12 km", "20 miles").replace("3", "5")),
-            (3, QUESTION.replace("3", "5", 1)),  # one value of the question became two
+            (3, QUESTION.replace("3", "5", 1)),  # a copy with one of two equal numbers changed
             (4, "If it rains in the morning and then stops how far does the water run per hour"),
             (5, QUESTION.upper()),
             (6, None),
+            (7, QUESTION.replace("12", "5").replace("3", "5")),  # two numbers became equal
         ],
         "doc_id long, text string",
     )
     found = template_leaks.find_leaks(docs, spark.createDataFrame([(9, QUESTION), (9, QUESTION), (8, None)], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.reparameterised) for r in found.collect()} == {(1, 9, False), (2, 9, True), (5, 9, False)}
-    assert {r.doc_id for r in template_leaks.without_leaks(docs, spark.createDataFrame([(9, QUESTION)], "item_id long, text string")).collect()} == {3, 4, 6}
+    assert {(r.doc_id, r.item_id, r.reparameterised) for r in found.collect()} == {(1, 9, False), (2, 9, True), (3, 9, False), (5, 9, False), (7, 9, True)}
+    assert {r.doc_id for r in template_leaks.without_leaks(docs, spark.createDataFrame([(9, QUESTION)], "item_id long, text string")).collect()} == {4, 6}
 
 
 # Addresses and numbers below are made up for the test.
