@@ -52,12 +52,13 @@ def _hash_of(text: str) -> int:
 _UNIT_HASHES = np.array(sorted(_hash_of(u) for u in UNITS), dtype=np.uint64)
 
 
-def template_windows(chunk: Chunk):
+def template_windows(chunk: Chunk, lengths: list[int] | None = None):
     """Row, word position, hash, literal words and slot values of every template window.
 
     Each window is read twice: with names as slots and with names as words, so
     that a copy in another letter case is found as well.  A text shorter than a
-    window is one window.
+    window is one window; with ``lengths``, every stretch of so many words is one
+    instead, so that such short texts are found inside others.
     """
     data, n = chunk.data, len(chunk.data)
     joins = np.zeros(n, dtype=bool)
@@ -75,15 +76,20 @@ def template_windows(chunk: Chunk):
     opens = _ENDS[before] | _ENDS[further] | np.isin(start, start[words.bounds[:-1][np.diff(words.bounds) > 0]])
     second = data[np.minimum(start + 1, max(n - 1, 0))] if n else data
     name = ~opens & (data[start] >= 65) & (data[start] <= 90) & (second >= 97) & (end - start > 1)
-    counts = np.diff(words.bounds)
+    left, counts = words.bounds[row + 1] - np.arange(len(row)), np.diff(words.bounds)
+    if lengths is None:
+        whole = (counts > 0) & (counts < WINDOW)
+        places = [(words.bounds[:-1][whole], counts[whole])]
+    else:
+        places = [(at, np.full(len(at), n)) for n in lengths for at in [np.flatnonzero(left >= n)]]
+    full = np.flatnonzero(left >= WINDOW)
+    starts, sizes = (np.concatenate(x) for x in zip((full, np.full(len(full), WINDOW)), *places))
     out = []
     for names_as_slots in (True, False):
         slot = number | unit | (name & names_as_slots)
         kinds = np.select([number, unit, slot], [NUMBER, UNIT, NAME], literal)
         hashes, fixed = PrefixHash(scramble(kinds)), np.concatenate([[0], np.cumsum(~slot)])
-        at = np.flatnonzero(words.bounds[row + 1] - np.arange(len(row)) >= WINDOW)
-        short = words.bounds[:-1][(counts > 0) & (counts < WINDOW)]
-        at, length = np.concatenate([at, short]), np.concatenate([np.full(len(at), WINDOW), counts[(counts > 0) & (counts < WINDOW)]])
+        at, length = starts, sizes
         if not names_as_slots:  # windows without a name are the same in both readings
             named = np.concatenate([[0], np.cumsum(name & ~(number | unit))])
             some = named[at + length] > named[at]
@@ -104,7 +110,7 @@ def _slots(at: np.ndarray, length: np.ndarray, values: np.ndarray) -> pa.Array:
 SCHEMA = "id long, position int, window long, literals int, length int, slots array<bigint>"
 
 
-def _window_table(texts: DataFrame, known=None) -> DataFrame:
+def _window_table(texts: DataFrame, known=None, lengths: list[int] | None = None) -> DataFrame:
     """Template windows of (id, text) rows; ``known`` is a broadcast bit array that drops most others early."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +118,7 @@ def _window_table(texts: DataFrame, known=None) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
-                for row, position, window, literals, length, at, values in template_windows(chunk):
+                for row, position, window, literals, length, at, values in template_windows(chunk, lengths):
                     keep = slice(None) if bits is None else bits[(window >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
                     arrays = [ids[chunk.first + row[keep]], position[keep].astype(np.int32), window[keep].view(np.int64), literals[keep].astype(np.int32), length[keep].astype(np.int32)]
                     yield pa.RecordBatch.from_arrays(
@@ -140,7 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits[places.column(0).to_numpy()] = True
     known = spark.sparkContext.broadcast(np.packbits(bits))
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    seen = _window_table(texts, known)
+    short = [r.length for r in wanted.where(F.col("length") < WINDOW).select("length").distinct().collect()]
+    seen = _window_table(texts, known, short)
     item = wanted.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"))
     pairs = F.array_distinct(F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0))
     matched = seen.join(item, "window").select(

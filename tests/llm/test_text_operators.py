@@ -124,6 +124,14 @@ def test_reworded_numbers_names_and_units_are_found(spark):
     assert {r.doc_id for r in template_leaks.without_leaks(docs, spark.createDataFrame([(9, QUESTION)], "item_id long, text string")).collect()} == {4, 6}
 
 
+def test_short_questions_are_found_inside_longer_documents(spark):
+    ship_library(spark)
+    texts = ["He asked: What is the capital of France? Nobody in the room knew it.", "What is the capital of France", "The capital of France is what he saw on that day"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    questions = spark.createDataFrame([(1, "What is the capital of France?"), (2, "who saw the old red barn"), (3, "is what he saw on")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in template_leaks.find_leaks(docs, questions).collect()} == {(0, 1), (1, 1), (2, 3)}
+
+
 # Addresses and numbers below are made up for the test.
 def test_pattern_spans_and_their_checks():
     found = lambda text: [(personal_data.KINDS[k], text[s:e]) for s, e, k in personal_data.pattern_spans(text)]
