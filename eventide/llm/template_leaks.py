@@ -5,7 +5,8 @@ words stay.  Windows of templates are hashed; those of the benchmark are joined
 with those of the documents.  Along one alignment each benchmark value stands for one
 document value, the one it meets most often; windows with another value there do not
 count, which tells a re-parameterised question from similar phrasing.  Windows with
-the benchmark's own values always count.
+the benchmark's own values always count.  Windows of little but numbers and units
+are too unspecific as templates and are compared word for word.
 """
 
 from __future__ import annotations
@@ -53,12 +54,13 @@ _UNIT_HASHES = np.array(sorted(_hash_of(u) for u in UNITS), dtype=np.uint64)
 
 
 def template_windows(chunk: Chunk, lengths: list[int] | None = None):
-    """Row, word position, hash, literal words and slot values of every template window.
+    """Row, word position, hash, literal words and slot values of every template window, and whether it has no slots on purpose.
 
     Each window is read twice: with names as slots and with names as words, so
     that a copy in another letter case is found as well.  A text shorter than a
     window is one window; with ``lengths``, every stretch of so many words is one
-    instead, so that such short texts are found inside others.
+    instead, so that such short texts are found inside others.  Windows with too few
+    words besides numbers and units are also read with everything as words.
     """
     data, n = chunk.data, len(chunk.data)
     joins = np.zeros(n, dtype=bool)
@@ -84,6 +86,7 @@ def template_windows(chunk: Chunk, lengths: list[int] | None = None):
         places = [(at, np.full(len(at), n)) for n in lengths for at in [np.flatnonzero(left >= n)]]
     full = np.flatnonzero(left >= WINDOW)
     starts, sizes = (np.concatenate(x) for x in zip((full, np.full(len(full), WINDOW)), *places))
+    numbers = np.concatenate([[0], np.cumsum(number | unit)])
     out = []
     for names_as_slots in (True, False):
         slot = number | unit | (name & names_as_slots)
@@ -95,7 +98,11 @@ def template_windows(chunk: Chunk, lengths: list[int] | None = None):
             some = named[at + length] > named[at]
             at, length = at[some], length[some]
         values = np.where(slot, literal, np.uint64(0))
-        out.append((row[at], at - words.bounds[row[at]], scramble(hashes.of(at, at + length) + length.astype(np.uint64)), fixed[at + length] - fixed[at], length, at, values))
+        out.append((row[at], at - words.bounds[row[at]], scramble(hashes.of(at, at + length) + length.astype(np.uint64)), fixed[at + length] - fixed[at], length, at, values, False))
+    crowded = sizes - (numbers[starts + sizes] - numbers[starts]) < LITERALS
+    at, length = starts[crowded], sizes[crowded]
+    exact = scramble(PrefixHash(scramble(literal)).of(at, at + length) + length.astype(np.uint64))
+    out.append((row[at], at - words.bounds[row[at]], exact, length, length, at, np.zeros(len(row), dtype=np.uint64), True))
     return out
 
 
@@ -107,7 +114,7 @@ def _slots(at: np.ndarray, length: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, WINDOW * len(at) + 1, WINDOW, dtype=np.int32), found.reshape(-1).astype(np.uint64).view(np.int64))
 
 
-SCHEMA = "id long, position int, window long, literals int, length int, slots array<bigint>"
+SCHEMA = "id long, position int, window long, literals int, length int, exact boolean, slots array<bigint>"
 
 
 def _window_table(texts: DataFrame, known=None, lengths: list[int] | None = None) -> DataFrame:
@@ -118,12 +125,12 @@ def _window_table(texts: DataFrame, known=None, lengths: list[int] | None = None
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
-                for row, position, window, literals, length, at, values in template_windows(chunk, lengths):
+                for row, position, window, literals, length, at, values, exact in template_windows(chunk, lengths):
                     keep = slice(None) if bits is None else bits[(window >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                    arrays = [ids[chunk.first + row[keep]], position[keep].astype(np.int32), window[keep].view(np.int64), literals[keep].astype(np.int32), length[keep].astype(np.int32)]
+                    arrays = [ids[chunk.first + row[keep]], position[keep].astype(np.int32), window[keep].view(np.int64), literals[keep].astype(np.int32), length[keep].astype(np.int32), np.full(len(at[keep]), exact)]
                     yield pa.RecordBatch.from_arrays(
                         [*map(pa.array, arrays), _slots(at[keep], length[keep], values)],
-                        ["id", "position", "window", "literals", "length", "slots"],
+                        ["id", "position", "window", "literals", "length", "exact", "slots"],
                     )
 
     return texts.mapInArrow(listed, SCHEMA)
@@ -148,13 +155,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
     short = [r.length for r in wanted.where(F.col("length") < WINDOW).select("length").distinct().collect()]
     seen = _window_table(texts, known, short)
-    item = wanted.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"))
+    item = wanted.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", "exact", F.col("slots").alias("item_slots"))
     pairs = F.array_distinct(F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0))
-    matched = seen.join(item, "window").select(
-        F.col("id").alias("doc_id"), "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("shift"), pairs.alias("pairs")
+    matched = seen.drop("exact").join(item, "window").select(
+        F.col("id").alias("doc_id"), "item_id", "item_position", "exact", (F.col("position") - F.col("item_position")).alias("shift"), pairs.alias("pairs")
     )
     # One row per alignment; a question has few windows, so its slot pairs are few as well.
-    aligned = matched.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_position", "pairs")).alias("windows"))
+    aligned = matched.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_position", "exact", "pairs")).alias("windows"))
     aligned = aligned.withColumn("met", F.flatten("windows.pairs")).withColumn("different", F.array_distinct("met"))
     times = lambda p: F.size(F.filter("met", lambda q: q == p))
     counted = F.transform("different", lambda p: F.struct(p["item_slots"].alias("value"), times(p).alias("times"), p["slots"].alias("stands_for")))
@@ -164,17 +171,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = aligned.withColumn("beaten", F.filter("different", beaten))
     changed = lambda w: F.exists(w["pairs"], lambda p: p["item_slots"] != p["slots"])
     fitting = F.filter("windows", lambda w: ~changed(w) | ~F.arrays_overlap(w["pairs"], "beaten"))
+    places = lambda windows: F.size(F.array_distinct(F.flatten(F.collect_list(windows["item_position"]))))
     found = (
         aligned.select("doc_id", "item_id", fitting.alias("windows"))
         .where(F.size("windows") > 0)
         .groupBy("doc_id", "item_id")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("windows.item_position")))).alias("matched_windows"),
+            places(F.col("windows")).alias("matched_windows"),
+            places(F.filter("windows", lambda w: ~w["exact"])).alias("matched_templates"),
             F.max(F.exists("windows", changed)).alias("reparameterised"),
         )
     )
-    sizes = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("position").cast("int").alias("item_windows"))
-    enough = F.col("matched_windows") >= F.least(F.col("item_windows"), F.lit(MATCHES))
+    distinct = lambda position: F.countDistinct(position).cast("int")
+    sizes = wanted.groupBy(F.col("id").alias("item_id")).agg(
+        distinct("position").alias("item_windows"), distinct(F.when(~F.col("exact"), F.col("position"))).alias("item_templates")
+    )
+    reached = lambda matched, all_of: F.col(matched) >= F.least(F.col(all_of), F.lit(MATCHES))
+    # A question with other numbers can match in its templates only.
+    enough = reached("matched_windows", "item_windows") | ((F.col("item_templates") > 0) & reached("matched_templates", "item_templates"))
     return found.join(sizes, "item_id").where(enough).select("doc_id", "item_id", "matched_windows", "item_windows", "reparameterised")
 
 

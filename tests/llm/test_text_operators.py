@@ -132,6 +132,15 @@ def test_short_questions_are_found_inside_longer_documents(spark):
     assert {(r.doc_id, r.item_id) for r in template_leaks.find_leaks(docs, questions).collect()} == {(0, 1), (1, 1), (2, 3)}
 
 
+def test_questions_of_mostly_numbers_are_found_word_for_word(spark):
+    ship_library(spark)
+    sums, heap = "What is 15 % of 240 plus 3 % of 90", "Add 3 kg 4 kg 5 kg 6 kg 7 kg and tell how much the whole heap of apples"
+    texts = [f"The first task was this one. {sums}? It took long.", sums.replace("240", "250").replace("90", "70"), heap, heap.translate(str.maketrans("34567", "45678"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = template_leaks.find_leaks(docs, spark.createDataFrame([(1, sums), (2, heap), (3, "Is 7 plus 12 19")], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.reparameterised) for r in found.collect()} == {(0, 1, False), (2, 2, False), (3, 2, True)}
+
+
 # Addresses and numbers below are made up for the test.
 def test_pattern_spans_and_their_checks():
     found = lambda text: [(personal_data.KINDS[k], text[s:e]) for s, e, k in personal_data.pattern_spans(text)]
