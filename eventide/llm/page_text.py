@@ -40,14 +40,18 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 # Elements that hold no article text, wherever they stand.
-FURNITURE = frozenset("aside button datalist dialog footer form head header menu nav object select title".split())
-# Words in a class, id or role that mark page furniture.
+FURNITURE = frozenset("aside button datalist dialog footer head header menu nav object select title".split())
+# Their class describes the page, such as its layout; so does that of an article outside other articles.
+PAGE_PARTS = frozenset(["html", "body", "main"])
+# Words in a class, id or role that mark page furniture, as a form tag does.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies discussion disqus footer login masthead menu nav navbar navigation newsletter notice "
     "notices pagination popup promo promotion related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# A marked element with so many times the running text left without it wraps the page's content.
+WRAPS = 9
 # An element of the key is closed by the start of one of these.
 CLOSED_BY = {
     "li": frozenset(["li"]),
@@ -69,6 +73,32 @@ class Page:
     furniture: list[bool] = field(default_factory=lambda: [False])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
+    def _spread(self) -> None:
+        for node, parent in enumerate(self.parents):
+            self.furniture[node] = self.furniture[node] or (parent >= 0 and self.furniture[parent])
+
+    def settle(self, marked: list[bool]) -> None:
+        """Make marked elements furniture, except wrappers of the page's content, and with all furniture what is in it."""
+        self._spread()
+        held = [0.0] * len(self.parents)
+        for node, text, linked in self.blocks:
+            if not self.furniture[node]:
+                held[node] += max(0.0, len(text) - 2.0 * linked)
+        plain = held[:]  # without what stands in marked elements further down
+        for node in range(len(held) - 1, 0, -1):
+            held[self.parents[node]] += held[node]
+            plain[self.parents[node]] += 0.0 if marked[node] else plain[node]
+        # Elements with more than half of the text lie inside each other, so the outermost comes first.
+        left = plain[0]
+        for node, is_marked in enumerate(marked):
+            if is_marked and 2 * held[node] > held[0]:
+                if held[node] <= WRAPS * left:
+                    break
+                marked[node] = False
+                left += plain[node]
+        self.furniture = [f or m for f, m in zip(self.furniture, marked)]
+        self._spread()
+
     def scores(self) -> dict[int, float]:
         """Running text per container: what stands outside links, half as much for each level further up."""
         out: dict[int, float] = {}
@@ -100,6 +130,7 @@ class Page:
 def read_page(source: str) -> Page:
     page, open_elements = Page(), [("", 0)]
     pieces: list[str] = []
+    marked = [False]
     linked = links = at = 0
 
     def flush() -> None:
@@ -147,15 +178,15 @@ def read_page(source: str) -> Page:
         words = re.findall(r"[a-z]+", names)
         page.parents.append(parent)
         page.paths.append(f"{page.paths[parent]}/{'.'.join([tag, *words])}")
-        page.furniture.append(
-            page.furniture[parent]
-            or tag in FURNITURE
-            or not FURNITURE_NAMES.isdisjoint(words)
-            or bool(attributes and _HIDDEN.search(attributes))
-        )
+        page.furniture.append(tag in FURNITURE or bool(attributes and _HIDDEN.search(attributes)))
+        named = not FURNITURE_NAMES.isdisjoint(words) and tag not in PAGE_PARTS
+        if named and tag == "article":  # inside another one it may be a comment
+            named = any(name == "article" for name, _ in open_elements)
+        marked.append(named or tag == "form")
         open_elements.append((tag, len(page.parents) - 1))
     add(source[at:])
     flush()
+    page.settle(marked)
     return page
 
 

@@ -45,6 +45,20 @@ def test_host_consensus_finds_the_article(spark):
     assert got[0].startswith("Title & more\nLong running") and got[8] == "" and got[9] == "plain <text>"
 
 
+def test_wrappers_of_the_content_are_no_furniture():
+    story, replies = "<p>The river rose by night and fell again by noon.</p>", "<p>I saw it too from my window.</p>" * 4
+    wanted = "The river rose by night and fell again by noon."
+    comments = f"<section class='comments'>{replies}</section>"
+    pages = [
+        f"<body class='right-sidebar'><div>{story}</div>{comments}</body>",
+        f"<body><article class='post no-comments'>{story}<article class='comment'>{replies}</article></article>{comments}</body>",
+        f"<body><form id='page'><div class='menu'>Home</div><div>{story}</div></form></body>",
+        f"<body><p>Skip</p><form><div class='no-sidebar'><div>{story * 9}</div></div></form></body>",
+        f"<body><div>{story}</div>{comments}<form>Your name and your reply</form></body>",
+    ]
+    assert [page_text.read_page(p).text(None) for p in pages] == [wanted, wanted, wanted, "\n".join([wanted] * 9), wanted]
+
+
 def test_suffix_arrays_match_sorting():
     rng = np.random.default_rng(0)
     for _ in range(150):
