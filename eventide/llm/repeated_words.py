@@ -1,7 +1,10 @@
 """Removal of word passages that an earlier document already has.
 
-Every window of 50 words is hashed by Rabin-Karp; windows are counted in Spark, and
-overlapping repeated windows merge into maximal intervals, which are removed.
+Windows of 50 words are grouped into runs around their least-hashed short gram, and
+runs are compared in Spark.  Only where runs share that gram but differ around it are
+their windows hashed (Rabin-Karp) and counted one by one; the result is that of
+counting every window.  Overlapping repeated windows merge into maximal intervals,
+which are removed.
 """
 
 from __future__ import annotations
