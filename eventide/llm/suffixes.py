@@ -1,10 +1,10 @@
 """Suffix arrays by induced sorting, and permuted common prefixes, in numpy.
 
 Suffixes are classified as larger or smaller than their right neighbour.  The
-leftmost smaller ones are sorted by the stretches between them, named, and sorted
-recursively with ever more stretches per name until all names differ; all other
+leftmost smaller ones are sorted by the stretches between them and named; the string
+of names is sorted by prefix doubling until all names differ; all other
 suffixes follow by induction, one pass up and one pass down the buckets of first
-symbols.  Each bucket is handled in whole-array steps, so the passes are linear.
+symbols.  Each bucket is handled in whole-array steps, so these two passes are linear.
 """
 
 from __future__ import annotations
