@@ -60,7 +60,7 @@ def _set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def named_sets(docs: DataFrame) -> DataFrame:
-    """Size and name of every document's set; the name is NULL for an empty one."""
+    """Size and name of every document's set, beside its id and ``copy``; the name is NULL for an empty one."""
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,9 +68,9 @@ def named_sets(docs: DataFrame) -> DataFrame:
                 values, bounds = shingle_sets(chunk)
                 size = np.diff(bounds)
                 ids = batch.column(0).slice(chunk.first, chunk.rows)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(size), pa.array(_set_names(values, bounds), mask=size == 0)], ["doc_id", "n_shingles", "node"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(size), pa.array(_set_names(values, bounds), mask=size == 0), batch.column(2).slice(chunk.first, chunk.rows)], ["doc_id", "n_shingles", "node", "copy"])
 
-    return docs.mapInArrow(named, "doc_id long, n_shingles long, node long")
+    return docs.mapInArrow(named, "doc_id long, n_shingles long, node long, copy long")
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
@@ -201,9 +201,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     NULL texts link with nothing; so do rows without an id, whose component is NULL.
     Rows that repeat an id are judged one by one.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The groups with the set's name and ``copy``, a hash of the text that tells rows with the same id apart."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
     named = stored(named_sets(texts), "shingle-sets")
-    firsts = named.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    firsts = named.where("node is not null and doc_id is not null").groupBy("node").agg(F.min(F.struct("doc_id", "copy")).alias("first"))
+    places, firsts = firsts.select("node", "first.*"), firsts.select("node", "first.doc_id")
     texts = texts.where("doc_id is not null")
     points = _meeting_points(texts)
     repeated = points.groupBy("shingle").count().where("count > 1").select("shingle")
@@ -211,8 +217,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = stored(shared, "meeting-points")
     meeting = shared.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("shingle")
     shared = stored(shared.join(meeting, "shingle", "left_semi"), "meeting-points")
-    wanted = shared.select("node").distinct().join(firsts, "node")
-    sample = stored(texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text"), "shingle-texts")
+    wanted = shared.select("node").distinct().join(places, "node")
+    sample = stored(texts.join(wanted, ["doc_id", "copy"]).dropDuplicates(["node"]).select("node", "text"), "shingle-texts")
 
     links = None
     for turn in range(ROUNDS + 1):
@@ -239,12 +245,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     reached = labels.join(least, "component").select("node", "least")
     own = named.join(firsts.withColumnRenamed("doc_id", "copy_of"), "node", "left").join(reached, "node", "left")
     found = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("least", "copy_of", "doc_id"))
-    return own.select("doc_id", "n_shingles", found.alias("component_id"))
+    return own.select("doc_id", "n_shingles", found.alias("component_id"), "node", "copy")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every group; rows without an id stay, repeated ids count once."""
+    """Keep the document with the smallest id of every group; rows without an id stay.
+
+    Of rows with the same id and the same shingles one stays; different texts with
+    the same id are judged one by one.
+    """
     names = docs.columns
-    groups = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id", "left_anti").select(names)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(kept.where("doc_id is null"))
+    groups = stored(_grouped(docs).where("doc_id is not null"), "groups")
+    kept_copy = groups.groupBy("doc_id", "node").agg(F.min("copy").alias("least"), F.collect_set("copy").alias("copies")).where(F.size("copies") > 1)
+    respelled = kept_copy.select("doc_id", F.explode("copies").alias("_copy"), "least").where("_copy != least").drop("least")
+    gone = groups.where("doc_id != component_id").select("doc_id", F.col("copy").alias("_copy")).unionAll(respelled).distinct()
+    kept = docs.withColumn("_copy", F.xxhash64("text")).join(gone, ["doc_id", "_copy"], "left_anti")
+    once = kept.where("doc_id is not null").dropDuplicates(["doc_id", "_copy"])
+    return once.unionAll(kept.where("doc_id is null")).select(names)

@@ -91,6 +91,14 @@ def test_one_document_of_each_group_stays(spark, corpus):
     assert kept.columns == ["doc_id", "text", "node", "start"] and kept.where("doc_id is null").count() == 1
 
 
+def test_different_texts_with_one_id_are_no_copies(spark):
+    ship_library(spark)
+    words = lambda mark: " ".join(f"{mark}{k}" for k in range(30))
+    rows = [(3, words("a")), (7, words("a")), (7, words("b")), (7, words("b").upper()), (7, words("c")), (9, words("c"))]
+    kept = similar_documents.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == [(3, words("a")), (7, words("b")), (7, words("c"))]
+
+
 def test_empty_tables_give_empty_results(spark):
     ship_library(spark)
     none = spark.createDataFrame([], SCHEMA)
