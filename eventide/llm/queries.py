@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import page_text, personal_data, pieces, quality_votes, repeated_bytes, repeated_words, template_leaks, url_rules, vector_tree
+from eventide.llm import filter_audit, page_text, personal_data, pieces, quality_votes, repeated_bytes, repeated_lines, repeated_words
+from eventide.llm import target_sampling, template_leaks, url_rules, vector_tree
 from eventide.llm import similar_documents as similarity
 from eventide.session import ship_library
 
@@ -106,3 +107,21 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 80 % common five-word shingles."""
     return similarity.similar_documents(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every language, in every order of the filters."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return filter_audit.audit_filters(filter_audit.filter_failures(docs, _table(spark, folder, "labels")))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them go because many documents share them, and what stays."""
+    rows = repeated_lines.with_keep_bitmaps(_table(spark, folder, "documents"))
+    text = F.coalesce(F.when(F.col("keep").isNull(), F.col("text")).otherwise(repeated_lines.kept_text(F.col("text"), F.col("keep"))), F.lit(""))
+    return rows.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmark."""
+    return target_sampling.sample_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
