@@ -8,6 +8,7 @@ Layout under the warehouse root, one Parquet table per folder::
     bridge_user_properties/date_key=.../
     dim_device/ dim_geo/ dim_traffic_source/ dim_app_info/ dim_item/ dim_user/ dim_date/
     fact_sessions/date_key=.../             rebuilt from all stored days, by first day
+    source_reach/date_key=.../              sketches of the devices that each source reaches a day
     _quarantine/export_rows/shard_date=.../ rows held back by the last load of each shard
 
 A window reload (:func:`replace_date_window`) swaps in the window's day
@@ -30,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators import dimensions as D
+from eventide.operators.attribution import daily_reach
 from eventide.operators import flatten as FL
 from eventide.operators.star import ALL_TABLES, Star
-from eventide.session import list_children, path_exists, scratch_path
+from eventide.session import list_children, path_exists, scratch_path, stored
 from eventide.sources.export import export_schema, scan_export
 
 DAY_TABLES = ("fact_events", "fact_event_items", "bridge_event_params", "bridge_user_properties")
@@ -41,6 +43,7 @@ MODEL_TABLES = (
     "fact_sessions",
 )
 QUARANTINE = "_quarantine/export_rows"
+REACH = "source_reach"
 
 # Rows per output file when a day is written; bounds file size for heavy days.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -262,3 +265,18 @@ def refresh_window(
 def stored_fact_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored event fact read back, with the columns a load reports."""
     return Warehouse(spark, warehouse).read("fact_events").select(*FL.STORED_FACT_SUMMARY)
+
+
+def store_daily_reach(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """Summarise which devices each source reached on the days ``start..end``, and return all stored summaries.
+
+    Run it for the days of a load; reports on any period then merge the stored days.
+    """
+    reach = stored(daily_reach(wh.star(), start, end), "reach")
+    _write_days(reach, wh.path(REACH))
+    kept = {r[0] for r in reach.select("date_key").distinct().collect()}
+    schema = reach.schema
+    for day in wh.stored_days(REACH):
+        if start <= day <= end and day not in kept:
+            _clear_day(wh.spark, schema, wh.path(REACH), day)
+    return wh.spark.read.schema(schema).parquet(wh.path(REACH))
