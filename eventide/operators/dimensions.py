@@ -1,4 +1,4 @@
-"""Dimensions rebuilt from all loaded history, and the session fact.
+"""Dimensions of all loaded history, and the session fact.
 
 Every dimension keeps one row per key with the attributes of the key's latest
 event.  "Latest" is the greatest ``(event_timestamp, event_id)``, NULL
@@ -181,3 +181,87 @@ def fact_sessions(fact: DataFrame) -> DataFrame:
         *session_aggregates()
     )
     return finish_sessions(grouped)
+
+
+# ---- daily summaries ---------------------------------------------------------------
+#
+# A load summarises each of its days per key, device and session.  The model tables are
+# merged from these summaries, so a reload reads only its own days of events.
+
+KEYED = {
+    "dim_device": ("device_key", DEVICE_ATTRS),
+    "dim_geo": ("geo_key", GEO_ATTRS),
+    "dim_traffic_source": ("traffic_source_key", TRAFFIC_ATTRS),
+    "dim_app_info": ("app_info_key", APP_ATTRS),
+    "dim_item": ("item_key", ITEM_ATTRS),
+}
+
+
+def _keyed(table: str, key: str | None = None) -> Column:
+    name, attrs = KEYED[table]
+    return F.struct(F.lit(table).alias("table"), F.col(key or name).alias("key"), F.array(*attrs).alias("attributes"))
+
+
+def key_days(fact: DataFrame, items: DataFrame) -> DataFrame:
+    """Per day and dimension key: the attributes of the key's latest event or product line, and when that was."""
+    parts = F.explode(F.array(*[_keyed(table) for table in KEYED if table != "dim_item"])).alias("k")
+    seen = fact.select("date_key", parts, F.struct("event_timestamp", "event_id", F.lit(0).alias("item_position")).alias("at"))
+    lines = items.select("date_key", _keyed("dim_item", "item_id").alias("k"), F.struct("event_timestamp", "event_id", "item_position").alias("at"))
+    rows = seen.unionByName(lines).where("k.key is not null").groupBy("date_key", "k.table", "k.key")
+    return rows.agg(F.max("at").alias("at"), F.max_by("k.attributes", "at").alias("attributes"))
+
+
+def user_days(fact: DataFrame) -> DataFrame:
+    """Per day and device: signed-in id, first touch and lifetime value, each with the event it comes from."""
+    order, known = latest_order(), F.col("user_id").isNotNull()
+    return fact.where("user_key is not null").groupBy("date_key", "user_key").agg(
+        F.max_by("user_id", F.when(known, order)).alias("user_id"),
+        F.max(F.when(known, order)).alias("user_id_at"),
+        F.min("user_first_touch_timestamp").alias("first_touch"),
+        F.max_by(F.struct("user_ltv_revenue", "user_ltv_currency"), order).alias("ltv"),
+        F.max(order).alias("ltv_at"),
+    )
+
+
+def session_days(fact: DataFrame) -> DataFrame:
+    """Per day, device and session: the session's aggregates over the events of that day."""
+    grouped = fact.where("session_id is not null").groupBy("date_key", "user_key", "session_id")
+    return grouped.agg(*session_aggregates()[1:], F.min(first_order()).alias("_first_at"))
+
+
+def merged_dimension(table: str, days: DataFrame, rules: ChannelRules = ChannelRules()) -> DataFrame:
+    """A keyed dimension from :func:`key_days`: the attributes of each key's latest day and event."""
+    key, attrs = KEYED[table]
+    latest = days.where(F.col("table") == table).groupBy(F.col("key").alias(key)).agg(F.max_by("attributes", "at").alias("a"))
+    out = latest.select(key, *[F.col("a")[k].alias(name) for k, name in enumerate(attrs)])
+    if table != "dim_traffic_source":
+        return out
+    group = channel_group(F.col("traffic_source"), F.col("traffic_medium"), F.col("traffic_campaign"), rules)
+    return out.withColumn("first_user_default_channel_group", group)
+
+
+def merged_users(days: DataFrame) -> DataFrame:
+    """``dim_user`` from :func:`user_days`."""
+    merged = days.groupBy("user_key").agg(
+        F.max_by("user_id", "user_id_at").alias("user_id"),
+        F.timestamp_micros(F.min("first_touch")).alias("first_touch_timestamp"),
+        F.min("date_key").alias("first_seen_date"),
+        F.max("date_key").alias("last_seen_date"),
+        F.max_by("ltv", "ltv_at").alias("ltv"),
+    )
+    return merged.select("user_key", "user_id", "first_touch_timestamp", "first_seen_date", "last_seen_date", "ltv.*")
+
+
+def merged_sessions(days: DataFrame) -> DataFrame:
+    """``fact_sessions`` from :func:`session_days`."""
+    merged = days.groupBy("user_key", "session_id").agg(
+        F.min("date_key").alias("date_key"),
+        F.min("session_start_ts").alias("session_start_ts"),
+        F.max("session_end_ts").alias("session_end_ts"),
+        F.sum("event_count").alias("event_count"),
+        F.max("has_purchase").alias("has_purchase"),
+        F.sum("_revenue").alias("_revenue"),
+        F.max("is_engaged").alias("is_engaged"),
+        F.min_by("_first", "_first_at").alias("_first"),
+    )
+    return finish_sessions(merged)

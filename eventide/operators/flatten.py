@@ -9,6 +9,8 @@ large share of all rows.  Everything else here is a per-row projection or an
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,20 +77,35 @@ def in_own_shard(raw: DataFrame) -> Column:
     return F.col("event_date") == F.date_format(F.col("shard_date"), "yyyyMMdd")
 
 
-def with_event_id(raw: DataFrame) -> DataFrame:
-    """Add ``event_id``: a stable id that keeps repeated rows apart.
-
-    Rows equal on the id inputs (NULLs equal) are numbered 1..n in order of
-    their parameters, then their items, then their shard and local date; the id is the
-    MD5 of the inputs and that ordinal.  The set of ids does not depend on row
-    order or partitioning.
-    """
+def with_ordinal(raw: DataFrame) -> DataFrame:
+    """Number the rows equal on the id inputs (NULLs equal) 1..n, in order of parameters, items, shard and local date."""
     order = [F.col("event_params"), F.col("items")] + [F.col(c) for c in _TIEBREAK]
-    window = Window.partitionBy(*keys.EVENT_ID_INPUTS).orderBy(*order)
-    return raw.withColumn("event_id", keys.event_id(F.row_number().over(window)))
+    return raw.withColumn("_n", F.row_number().over(Window.partitionBy(*keys.EVENT_ID_INPUTS).orderBy(*order)))
 
 
+def with_event_id(raw: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Add ``event_id``: a stable id that keeps repeated rows apart.
+
+    The id is the MD5 of the id inputs and the row's ordinal among the rows equal on
+    them.  The set of ids does not depend on row order or partitioning.  ``taken`` lists ids
+    that equal rows stored elsewhere already have (the id inputs and an array ``ids``); the
+    rows here get the least free ordinals.
+    """
+    numbered = with_ordinal(raw)
+    if taken is None:
+        return numbered.withColumn("event_id", keys.event_id(F.col("_n"))).drop("_n")
+    others = taken.select(*[F.col(c).alias(f"_{c}") for c in keys.EVENT_ID_INPUTS], F.col("ids").alias("_ids"))
+    same = [numbered[c].eqNullSafe(others[f"_{c}"]) for c in keys.EVENT_ID_INPUTS]
+    joined = numbered.join(others, same[0] & same[1] & same[2] & same[3], "left")
+    ordinals = F.sequence(F.lit(1), F.size("_ids") + F.col("_n"))
+    free = F.filter(F.transform(ordinals, keys.event_id), lambda e: ~F.array_contains(F.col("_ids"), e))
+    chosen = F.when(F.col("_ids").isNull(), keys.event_id(F.col("_n"))).otherwise(F.get(free, F.col("_n") - 1))
+    return joined.withColumn("event_id", chosen).select(*raw.columns, "event_id")
+
+
+@cache
 def _fact_projection() -> list[Column]:
+    """The fact's columns; they do not depend on the rows, and building them takes longer than a small load."""
     d, g, a, t, e = F.col("device"), F.col("geo"), F.col("app_info"), F.col("traffic_source"), F.col("ecommerce")
     params = F.col("event_params")
     lifted = {name: param_value(params, key, slot).alias(name) for name, key, slot in LIFTED_PARAMS}

@@ -6,8 +6,12 @@ Layout under the warehouse root, one Parquet table per folder::
     fact_event_items/date_key=.../          stored per day, from the same rows
     bridge_event_params/date_key=.../
     bridge_user_properties/date_key=.../
+    _days/key_days/date_key=.../            what each day adds to the dimensions, devices and
+    _days/user_days/date_key=.../           sessions; the model tables are merged from these
+    _days/session_days/date_key=.../
+    _days/stray_events/date_key=.../        ids of events whose timestamp lies on another day
     dim_device/ dim_geo/ dim_traffic_source/ dim_app_info/ dim_item/ dim_user/ dim_date/
-    fact_sessions/date_key=.../             rebuilt from all stored days, by first day
+    fact_sessions/date_key=.../             sessions by their first day
     source_reach/date_key=.../              sketches of the devices that each source reaches a day
     _quarantine/export_rows/shard_date=.../ rows held back by the last load of each shard
 
@@ -24,20 +28,24 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.keys import EVENT_ID_INPUTS
+from eventide.functions.params import repeats_lifted_key
 from eventide.operators import dimensions as D
 from eventide.operators.attribution import daily_reach
 from eventide.operators import flatten as FL
 from eventide.operators.star import ALL_TABLES, Star
-from eventide.session import list_children, path_exists, scratch_path, stored
+from eventide.session import list_children, path_exists, stored
 from eventide.sources.export import export_schema, scan_export
 
 DAY_TABLES = ("fact_events", "fact_event_items", "bridge_event_params", "bridge_user_properties")
+SUMMARIES = ("_days/key_days", "_days/user_days", "_days/session_days", "_days/stray_events")
 MODEL_TABLES = (
     "dim_device", "dim_geo", "dim_traffic_source", "dim_app_info", "dim_item", "dim_user", "dim_date",
     "fact_sessions",
@@ -109,17 +117,20 @@ def day_tables(raw_with_ids: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def model_tables(spark: SparkSession, fact: DataFrame, items: DataFrame, today: dt.date) -> dict[str, DataFrame]:
-    """The tables rebuilt whole from all stored days."""
+def day_summaries(fact: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """What the days of ``fact`` and ``items`` add to the model tables, and their stray events."""
+    found = (D.key_days(fact, items), D.user_days(fact), D.session_days(fact), stray_events(fact))
+    return dict(zip(SUMMARIES, found))
+
+
+def model_tables(spark: SparkSession, days: dict[str, DataFrame], today: dt.date) -> dict[str, DataFrame]:
+    """The dimensions, the calendar and the sessions, merged from the summaries of all stored days."""
+    keys, users, sessions = (days[name] for name in SUMMARIES[:3])
     return {
-        "dim_device": D.dim_device(fact),
-        "dim_geo": D.dim_geo(fact),
-        "dim_traffic_source": D.dim_traffic_source(fact),
-        "dim_app_info": D.dim_app_info(fact),
-        "dim_item": D.dim_item(items),
-        "dim_user": D.dim_user(fact),
+        **{name: D.merged_dimension(name, keys) for name in D.KEYED},
+        "dim_user": D.merged_users(users),
         "dim_date": D.dim_date(spark, today),
-        "fact_sessions": D.fact_sessions(fact),
+        "fact_sessions": D.merged_sessions(sessions),
     }
 
 
@@ -130,7 +141,8 @@ def table_schema(spark: SparkSession, name: str) -> T.StructType:
             raw = _empty_export(spark)
             ids = FL.with_event_id(raw)
             frames = day_tables(ids, raw)
-            frames.update(model_tables(spark, frames["fact_events"], frames["fact_event_items"], dt.date(2000, 1, 1)))
+            frames |= day_summaries(frames["fact_events"], frames["fact_event_items"])
+            frames |= model_tables(spark, frames, dt.date(2000, 1, 1))
             for table, df in frames.items():
                 _schema_cache[table] = df.schema
             _schema_cache[QUARANTINE] = raw.withColumn("reason", F.lit(None).cast("string")).schema
@@ -155,20 +167,74 @@ def _clear_day(spark: SparkSession, schema: T.StructType, path: str, day: dt.dat
     empty.write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
 
 
+def _clear_days(wh: Warehouse, name: str, days: set[dt.date], column: str = "date_key") -> None:
+    for day in sorted(days & set(wh.stored_days(name, column))):
+        _clear_day(wh.spark, table_schema(wh.spark, name), wh.path(name), day, column)
+
+
+def _utc_day(micros: str) -> Column:
+    return F.timestamp_micros(micros).cast("date")
+
+
+def stray_events(fact: DataFrame) -> DataFrame:
+    """Events stored over a day away from the day of their timestamp, by the inputs of their id."""
+    away = F.abs(F.datediff(_utc_day("event_timestamp"), "date_key")) > 1
+    return fact.where(away).select("date_key", F.col("user_key").alias("user_pseudo_id"), *EVENT_ID_INPUTS[1:], "event_id")
+
+
+def taken_ids(wh: Warehouse, rows: DataFrame, homes: set[dt.date], start: dt.date, end: dt.date) -> DataFrame | None:
+    """Ids that events stored outside ``start..end`` share with ``rows``, by the id inputs; None if there are none.
+
+    Events with equal id inputs have one timestamp, so they lie on its day (``homes`` has
+    those of ``rows``), on a neighbouring day, or among the stray events: only those are read.
+    """
+    outside = [d for d in wh.stored_days() if not start <= d <= end]
+    if not outside:
+        return None
+    near = {h + dt.timedelta(days=k) for h in homes for k in (-1, 0, 1)} & set(outside)
+    names = [*EVENT_ID_INPUTS, "event_id"]
+    fact = wh.read("fact_events").where(F.col("date_key").isin(near)).withColumnRenamed("user_key", "user_pseudo_id")
+    strays = wh.read(SUMMARIES[3]).where(~F.col("date_key").between(F.lit(start), F.lit(end)))
+    others = fact.select(*names).unionByName(strays.select(*names))
+    if others.join(rows.select("event_id"), "event_id", "left_semi").isEmpty():
+        return None
+    same = [others[c].eqNullSafe(rows[c]) for c in EVENT_ID_INPUTS]
+    shared = others.join(rows.select(*EVENT_ID_INPUTS), same[0] & same[1] & same[2] & same[3], "left_semi")
+    return stored(shared.groupBy(*EVENT_ID_INPUTS).agg(F.collect_set("event_id").alias("ids")), "taken-ids")
+
+
+@cache
+def _day_counts() -> list[Column]:
+    """How many export rows of a day have something to store in each day table or break a rule, and the days of their timestamps."""
+    some = lambda c: F.size(c) > 0
+    day, session = FL.local_date(F.col("event_date")), F.exists("event_params", lambda p: (p["key"] == "ga_session_id") & p["value"]["int_value"].isNotNull())
+    holds = {
+        "fact_events": F.lit(True),
+        "fact_event_items": some("items"),
+        "bridge_event_params": some("event_params"),
+        "bridge_user_properties": some("user_properties"),
+        SUMMARIES[0]: F.lit(True),
+        SUMMARIES[1]: F.col("user_pseudo_id").isNotNull(),
+        SUMMARIES[2]: session,
+        SUMMARIES[3]: F.abs(F.datediff(_utc_day("event_timestamp"), day)) > 1,
+        "repeats": repeats_lifted_key(F.col("event_params")),
+    }
+    return [F.count_if(condition).alias(name) for name, condition in holds.items()] + [F.collect_set(_utc_day("event_timestamp")).alias("homes")]
+
+
 def replace_date_window(
     spark: SparkSession, source: str, warehouse: str, start: dt.date, end: dt.date
 ) -> dict[dt.date, int]:
-    """Reload the export shards ``start..end`` into the day tables, replacing those days.
+    """Reload the export shards ``start..end`` into the day tables and summaries, replacing those days.
 
     Rows whose ``event_date`` is not their shard day are quarantined, not stored.
-    Window days left without rows disappear.  Returns the stored row count per day
-    of the window (days without rows omitted).
+    Window days left without rows disappear.  Event ids avoid those of equal events on
+    other days, so loading a range in pieces gives the ids of loading it whole.  Returns
+    the stored row count per day of the window (days without rows omitted).
 
+    An event that repeats a lifted parameter fails the load before anything is written.
     Each table is written with dynamic partition overwrite, whose commit swaps
-    in only the days present in the new data; a failing computation (such as a
-    repeated lifted parameter) fails the fact write before anything is replaced.
-    The fact is written first, so a later failure leaves new fact days beside
-    old item or bridge days until the rerun.
+    in only the days present in the new data.
     """
     if start is None or end is None or start > end:
         raise ValueError(f"invalid load window {start}..{end}: start must not be after end")
@@ -181,72 +247,83 @@ def replace_date_window(
     )
     with_ids = FL.with_event_id(kept).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        per_day = with_ids.groupBy(FL.local_date(F.col("event_date")).alias("date_key")).agg(*_day_counts()).collect()
+        if any(r["repeats"] for r in per_day):  # a lifted parameter must be single
+            raise ValueError(f"an event parameter occurs more than once in one event: {sum(r['repeats'] for r in per_day)} events")
+        taken = taken_ids(wh, with_ids, {d for r in per_day for d in r["homes"]}, start, end)
+        if taken is not None:
+            with_ids.unpersist()
+            with_ids = FL.with_event_id(kept, taken).persist(StorageLevel.MEMORY_AND_DISK)
         frames = day_tables(with_ids, with_ids)
-        per_day = with_ids.groupBy(FL.local_date(F.col("event_date")).alias("date_key")).agg(
-            F.count(F.lit(1)).alias("fact_events"),
-            F.count_if(F.size("items") > 0).alias("fact_event_items"),
-            F.count_if(F.size("event_params") > 0).alias("bridge_event_params"),
-            F.count_if(F.size("user_properties") > 0).alias("bridge_user_properties"),
-        ).collect()
-        counts = {r["date_key"]: r["fact_events"] for r in per_day}
+        frames |= day_summaries(frames["fact_events"], frames["fact_event_items"])
         window_days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
 
         def publish(name: str) -> None:
-            target = wh.path(name)
-            new_days = {r["date_key"] for r in per_day if r[name] > 0}
-            if new_days:
-                _write_days(frames[name], target)
-            elif not wh.exists(name):
-                spark.createDataFrame([], table_schema(spark, name)).write.mode("overwrite").partitionBy(
-                    "date_key"
-                ).parquet(target)
-            for day in sorted((window_days - new_days) & set(wh.stored_days(name))):
-                _clear_day(spark, table_schema(spark, name), target, day)
+            fresh = {r["date_key"] for r in per_day if r[name]}
+            if fresh or not wh.exists(name):
+                _write_days(frames[name], wh.path(name))
+            _clear_days(wh, name, window_days - fresh)
 
         def quarantine() -> None:
+            before = set(wh.stored_days(QUARANTINE, "shard_date")) & window_days
             (
                 held.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("shard_date")
                 .parquet(wh.path(QUARANTINE))
             )
-            stored_shards = set(wh.stored_days(QUARANTINE, "shard_date")) & window_days
-            held_shards = {r[0] for r in held.select("shard_date").distinct().collect()} if stored_shards else set()
-            for day in sorted(stored_shards - held_shards):
-                _clear_day(spark, table_schema(spark, QUARANTINE), wh.path(QUARANTINE), day, "shard_date")
+            if before:
+                _clear_days(wh, QUARANTINE, before - {r[0] for r in held.select("shard_date").distinct().collect()}, "shard_date")
 
-        publish("fact_events")
-        run_concurrently([lambda n=n: publish(n) for n in DAY_TABLES[1:]] + [quarantine])
+        run_concurrently([lambda n=n: publish(n) for n in frames] + [quarantine])
     finally:
         with_ids.unpersist()
-    return {d: n for d, n in counts.items() if d in window_days}
+    return {r["date_key"]: r["fact_events"] for r in per_day if r["date_key"] in window_days}
 
 
 def build_models(spark: SparkSession, warehouse: str, today: dt.date) -> None:
-    """Rebuild every dimension, the calendar and the session fact from all stored days.
+    """Rebuild every dimension, the calendar and the session fact from the summaries of all stored days.
 
-    Dimensions are rebuilt whole, never merged.  An empty fact is an error.  All
-    tables are computed into a scratch folder first and replace the stored ones only
-    when every one of them has succeeded, so a failing rebuild changes none.
+    Events are not read again.  An empty fact is an error.  All tables are computed
+    first and replace the stored ones only when every one of them has
+    succeeded, so a failing rebuild changes none; an executor lost in between costs a
+    second merge of the summaries.  Of the sessions only the days that changed are written.
     """
     wh = Warehouse(spark, warehouse)
-    fact = wh.read("fact_events")
-    if not wh.stored_days("fact_events") or fact.limit(1).count() == 0:
+    days: dict[str, DataFrame] = {}
+    run_concurrently([lambda name=name: days.update({name: wh.read(name)}) for name in SUMMARIES[:3]])
+    if days[SUMMARIES[0]].isEmpty():
         raise ValueError("the event fact is empty: load a window before building the models")
-    items = wh.read("fact_event_items")
-    tables = model_tables(spark, fact, items, today)
-    staged = scratch_path(spark, "models")
-    run_concurrently([lambda name=name, df=df: df.write.parquet(f"{staged}/{name}") for name, df in tables.items()])
-    ready = {name: spark.read.schema(df.schema).parquet(f"{staged}/{name}") for name, df in tables.items()}
-    run_concurrently([lambda name=name, df=df: write_model(df, wh.path(name), name) for name, df in ready.items()])
-
-
-def write_model(df: DataFrame, path: str, name: str) -> None:
-    """Replace a whole model table; the session fact is partitioned by its first day."""
-    writer = df.write.mode("overwrite")
-    if name == "fact_sessions":
-        writer = df.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key")
-    writer.parquet(path)
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in model_tables(spark, days, today).items()}
+    try:
+        run_concurrently([df.count for df in tables.values()])
+        sessions = tables["fact_sessions"]
+        rest = [lambda name=name, df=df: df.write.mode("overwrite").parquet(wh.path(name)) for name, df in tables.items() if df is not sessions]
+        run_concurrently([lambda: publish_sessions(wh, sessions), *rest])
+    finally:
+        for df in tables.values():
+            df.unpersist()
+
+
+def _day_sums(df: DataFrame) -> dict[dt.date, tuple]:
+    """Rows and checksum of every day of a table."""
+    sums = df.groupBy("date_key").agg(F.count(F.lit(1)).alias("n"), F.expr(f"bit_xor(xxhash64({', '.join(df.columns)}))").alias("s"))
+    return {r["date_key"]: (r["n"], r["s"]) for r in sums.collect()}
+
+
+def publish_sessions(wh: Warehouse, sessions: DataFrame) -> None:
+    """Make ``sessions`` the stored session fact, writing only the days that differ from it."""
+    new, old = _day_sums(sessions), _day_sums(wh.read("fact_sessions"))
+    changed = [d for d in new if new[d] != old.get(d)]
+    if changed or not old:
+        _write_days(sessions.where(F.col("date_key").isin(changed)) if old else sessions, wh.path("fact_sessions"))
+    _clear_days(wh, "fact_sessions", set(old) - set(new))
+
+
+def refresh_sessions(spark: SparkSession, warehouse: str) -> None:
+    """Bring the stored sessions up to date with the stored days, leaving the other model tables alone."""
+    wh = Warehouse(spark, warehouse)
+    publish_sessions(wh, stored(D.merged_sessions(wh.read(SUMMARIES[2])), "sessions"))
 
 
 def table_row_counts(star: Star) -> dict[str, int]:

@@ -11,12 +11,16 @@ the four loosely typed fields are cast to strings.
 from __future__ import annotations
 
 import datetime as dt
-from functools import lru_cache
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.session import is_file, list_children
+
 PARAM_VALUE_DDL = "struct<string_value:string,int_value:bigint,float_value:double,double_value:double>"
 PROPERTY_VALUE_DDL = (
     "struct<string_value:string,int_value:bigint,float_value:double,double_value:double,"
@@ -113,9 +117,47 @@ def conform_export(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export (a Parquet file, or a folder of shards, possibly partitioned by shard_date)."""
-    return conform_export(spark.read.parquet(path))
+SHARD = "shard_date="
+
+
+def _parts(spark: SparkSession, path: str, start: dt.date | None, end: dt.date | None) -> list[str] | None:
+    """The shard folders from ``start`` to ``end``, or the files of a flat folder; None for a single file or a pattern."""
+    names = [] if is_file(spark, path) else [n for n in list_children(spark, path) if n[0] not in "_."]
+    if not names:
+        return None
+    days = {n: dt.date.fromisoformat(n.removeprefix(SHARD)) for n in names if n.startswith(SHARD) and n[-1].isdigit()}
+    wanted = [n for n, d in days.items() if (start is None or d >= start) and (end is None or d <= end)] if days else names
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(wanted)]
+
+
+def _read_by_schema(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    """Parts that store a field with different types: those of one schema are read together and then converted."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        schemas = list(pool.map(lambda part: spark.read.parquet(part).schema.json(), parts))
+    groups: dict[str, list[str]] = {}
+    for part, schema in zip(parts, schemas):
+        groups.setdefault(schema, []).append(part)
+    reader = spark.read.option("basePath", path)
+    return reduce(DataFrame.unionByName, [conform_export(reader.parquet(*alike)) for alike in groups.values()])
+
+
+def read_export(spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Read an export: a Parquet file, or a folder of files or of ``shard_date=`` shards.
+
+    Of such shards only those from ``start`` to ``end`` are opened.  Newer shards may have
+    more fields than older ones, or store a field with another type.
+    """
+    parts = _parts(spark, path, start, end)
+    if parts is None:
+        return conform_export(spark.read.parquet(path))
+    if not parts:
+        return spark.createDataFrame([], export_schema())
+    try:
+        return conform_export(spark.read.option("basePath", path).option("mergeSchema", True).parquet(*parts))
+    except Py4JJavaError as failed:  # schemas are merged before any row is read
+        if "MERGE_SCHEMA" not in str(failed):
+            raise
+        return _read_by_schema(spark, path, parts)
 
 
 def scan_export(
@@ -126,7 +168,7 @@ def scan_export(
     The filter is on ``shard_date`` only, so it prunes partitions or Parquet row
     groups; ``event_date`` plays no part in the choice.  ``start > end`` gives no rows.
     """
-    df = read_export(spark, path)
+    df = read_export(spark, path, start, end)
     if start is not None:
         df = df.where(F.col("shard_date") >= F.lit(start))
     if end is not None:

@@ -10,7 +10,9 @@ however late, must count.
 
 * :func:`stream_fact_events` appends flattened rows to the event fact.  Event
   ids are numbered over the whole stream: a row's ordinal continues after the
-  rows with the same id inputs stored by earlier batches.
+  rows with the same id inputs of earlier batches.  Each batch stores how many rows it had
+  of every id input, by the day of their timestamp, so a batch reads only the
+  counts of its own days, and one that was stored but not confirmed at a stop is numbered alike again.
 * :func:`stream_daily_kpis` keeps running daily counts with Spark's own state:
   a streaming aggregation for events, purchases and revenue, streaming
   deduplication for distinct devices, and a per-session earliest day.
@@ -20,7 +22,9 @@ however late, must count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +39,7 @@ from eventide.sources.export import conform_export
 FACT = "stream_fact_events"
 CHANGES = "stream_fact_changes"
 HELD = "stream_quarantine"
+NUMBERS = "stream_event_numbers"
 
 
 def _stream_pattern(spark: SparkSession, path: str) -> str:
@@ -67,35 +72,33 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def _number_batch(spark: SparkSession, batch: DataFrame, fact_path: str, batch_id: int) -> DataFrame:
-    """Give a micro-batch event ids that continue the numbering of earlier batches."""
-    order = [F.col("event_params"), F.col("items"), F.col("shard_date"), F.col("event_date")]
-    w = Window.partitionBy(*keys.EVENT_ID_INPUTS).orderBy(*order)
-    numbered = batch.withColumn("_n", F.row_number().over(w))
-    stored = _stored(spark, fact_path)
-    if stored is None:
-        return numbered.withColumn("event_id", keys.event_id(F.col("_n"))).drop("_n")
-    days = [r[0] for r in numbered.select(FL.local_date(F.col("event_date"))).distinct().collect()]
-    prior = (
-        stored.where((F.col("batch_id") < batch_id) & F.col("date_key").isin(days))
-        .groupBy(
-            F.col("user_key").alias("_u"), F.col("event_name").alias("_e"),
-            F.col("event_timestamp").alias("_t"), F.col("event_bundle_sequence_id").alias("_b"),
-        )
-        .agg(F.count(F.lit(1)).alias("_prior"))
-    )
-    cond = (
-        numbered["user_pseudo_id"].eqNullSafe(prior["_u"]) & numbered["event_name"].eqNullSafe(prior["_e"])
-        & numbered["event_timestamp"].eqNullSafe(prior["_t"])
-        & numbered["event_bundle_sequence_id"].eqNullSafe(prior["_b"])
-    )
-    joined = numbered.join(prior, cond, "left")
-    ordinal = F.col("_n") + F.coalesce(F.col("_prior"), F.lit(0))
-    return joined.withColumn("event_id", keys.event_id(ordinal)).drop("_n", "_prior", "_u", "_e", "_t", "_b")
-
-
-def stream_fact_events(spark: SparkSession, source: str, warehouse: str, max_files_per_trigger: int | None = None):
-    """Append every streamed row to the fact (shard mismatches to quarantine); runs until caught up."""
+def _number_batch(spark: SparkSession, batch: DataFrame, numbers_path: str, batch_id: int) -> DataFrame:
+    """Give a micro-batch event ids that continue the numbering of earlier batches, and store its own counts."""
+    names = list(keys.EVENT_ID_INPUTS)
+    moment = F.timestamp_micros("event_timestamp").cast("date").alias("moment_day")
+    counts = batch.where("event_timestamp is not null").groupBy(*names, moment).agg(F.count(F.lit(1)).alias("n"))
+    numbered, known = FL.with_ordinal(batch), _stored(spark, numbers_path)
+    if known is not None:
+        days = [r[0] for r in counts.select("moment_day").distinct().collect()]
+        earlier = known.where((F.col("batch_id") < batch_id) & F.col("moment_day").isin(days))
+        prior = earlier.groupBy(*[F.col(c).alias(f"_{c}") for c in names]).agg(F.sum("n").alias("_prior"))
+        same = [numbered[c].eqNullSafe(prior[f"_{c}"]) for c in names]
+        joined = numbered.join(prior, same[0] & same[1] & same[2] & same[3], "left")
+        numbered = joined.withColumn("_n", F.col("_n") + F.coalesce("_prior", F.lit(0)))
+    _write_batch(counts, numbers_path, batch_id, ["moment_day"])
+    return numbered.withColumn("event_id", keys.event_id(F.col("_n"))).select(*batch.columns, "event_id")
+
+
+def stream_fact_events(
+    spark: SparkSession, source: str, warehouse: str, max_files_per_trigger: int | None = None,
+    on_stored: Callable[[int], None] | None = None,
+):
+    """Append every streamed row to the fact (shard mismatches to quarantine); runs until caught up.
+
+    ``on_stored`` is called with the number of each batch once its rows are stored and before
+    the stream confirms it.  An exception there stops the stream; the next run stores
+    that batch again in place of its first copy and goes on.
+    """
     fact_path = f"{warehouse}/{FACT}"
     changes_path = f"{warehouse}/{CHANGES}"
     held_path = f"{warehouse}/{HELD}"
@@ -108,12 +111,14 @@ def stream_fact_events(spark: SparkSession, source: str, warehouse: str, max_fil
                 FL.export_rejections(batch.where(~F.coalesce(own, F.lit(False)))), held_path, batch_id, []
             )
             kept = batch.where(own)
-            with_ids = _number_batch(spark, kept, fact_path, batch_id)
+            with_ids = _number_batch(spark, kept, f"{warehouse}/{NUMBERS}", batch_id)
             rows = FL.flatten_events(with_ids)
             _write_batch(rows, fact_path, batch_id, ["date_key"])
             rows.write.mode("overwrite").parquet(f"{changes_path}/batch_{batch_id:012d}")
         finally:
             batch.unpersist()
+        if on_stored:
+            on_stored(batch_id)
 
     query = (
         read_stream(spark, source, max_files_per_trigger)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from eventide.operators import flatten as FL
 from eventide.operators.star import Star
-from eventide.plans.warehouse import day_tables, model_tables
+from eventide.plans.warehouse import day_summaries, day_tables, model_tables
 from eventide.sources.export import export_schema
 
 FIELDS = (
@@ -95,5 +95,5 @@ def small_star(spark, rows, today=dt.date(2025, 12, 1)):
     """The star of some export rows, without writing a warehouse."""
     ids = FL.with_event_id(frame(spark, rows))
     tables = day_tables(ids, ids)
-    tables |= model_tables(spark, tables["fact_events"], tables["fact_event_items"], today)
+    tables |= model_tables(spark, day_summaries(tables["fact_events"], tables["fact_event_items"]), today)
     return Star({name: table.cache() for name, table in tables.items()})

@@ -3,6 +3,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventide.operators import analyses as A
@@ -86,7 +87,9 @@ def test_stream_numbers_ids_over_the_whole_stream_and_survives_restart(spark, sc
     late = event(DAY, micros(DAY, 8), "session_start", user="a", session=1, page="/first")
     files = f"{scratch}/incoming"
     os.makedirs(files)
-    batches = [[a, b], [a], [late]]
+    # equal to the first row but for the day that it is stored on
+    moved = event(DAY + dt.timedelta(days=3), micros(DAY, 9), "page_view", user="a")
+    batches = [[a, b], [a], [late], [moved]]
     wh = f"{scratch}/wh"
     for i, batch in enumerate(batches):
         part = f"{scratch}/part{i}"
@@ -96,7 +99,7 @@ def test_stream_numbers_ids_over_the_whole_stream_and_survives_restart(spark, sc
         # each file is one trigger; the job stops and is restarted after every file
         S.stream_fact_events(spark, files, wh, max_files_per_trigger=1)
     streamed = sorted(r["event_id"] for r in S.stored_stream_fact(spark, wh).collect())
-    whole = sorted(r["event_id"] for r in FL.with_event_id(frame(spark, [a, b, a, late])).collect())
+    whole = sorted(r["event_id"] for r in FL.with_event_id(frame(spark, [a, b, a, late, moved])).collect())
     assert streamed == whole
     sessions = S.stream_sessions(spark, wh).collect()
     first = [r for r in sessions if r["user_key"] == "a"][0]
@@ -110,6 +113,29 @@ def test_stream_numbers_ids_over_the_whole_stream_and_survives_restart(spark, sc
     assert [r["event_count"] for r in again] == [3]
 
 
+def test_stream_stops_between_storing_and_confirming(spark, scratch):
+    row = event(DAY, micros(DAY, 9), "page_view", user="a", session=1)
+    held = event(DAY, micros(DAY, 9), "page_view", user="a", shard=DAY + dt.timedelta(days=1))
+    files, wh, seen = f"{scratch}/incoming", f"{scratch}/wh", []
+    for _ in range(4):
+        frame(spark, [row, row, held]).coalesce(1).write.mode("append").parquet(files)
+
+    def stop(batch):
+        seen.append(batch)
+        if len(seen) in (2, 3):
+            raise RuntimeError("made to stop")
+
+    for _ in range(3):
+        try:
+            S.stream_fact_events(spark, files, wh, 1, stop)
+        except StreamingQueryException as stopped:
+            assert "made to stop" in str(stopped)
+    assert seen == [0, 1, 1, 1, 2, 3]
+    streamed = sorted(r["event_id"] for r in S.stored_stream_fact(spark, wh).collect())
+    assert streamed == sorted(r["event_id"] for r in FL.with_event_id(frame(spark, [row] * 8)).collect())
+    assert spark.read.parquet(f"{wh}/{S.HELD}").count() == 4
+
+
 def test_stream_fails_on_a_repeated_lifted_parameter(spark, scratch):
     twice = event(DAY, micros(DAY, 9), "page_view", session=1, params=[param("ga_session_id", integer=2)])
     files = f"{scratch}/twice"

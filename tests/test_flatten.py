@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import flatten as FL
+from eventide.sources.export import read_export, scan_export
 from tests.rows import event, frame, item, micros, param
 
 DAY = dt.date(2025, 11, 20)
@@ -84,3 +85,17 @@ def test_rejections_take_the_first_failed_rule(spark):
     bad = frame(spark, [event(DAY, 4, "e")]).withColumn("event_date", F.lit("2025-1120"))
     got = {r["event_name"]: r["reason"] for r in FL.export_rejections(df.unionByName(bad)).collect()}
     assert got == {"a": "no_timestamp", "b": "shard_mismatch", "c": "repeated_param", "d": None, "e": "bad_date"}
+
+
+@pytest.mark.parametrize("flat", [True, False])
+def test_shards_may_store_a_field_with_different_types(spark, scratch, flat):
+    days = [dt.date(2025, 11, 18) + dt.timedelta(days=k) for k in range(3)]
+    for k, day in enumerate(days):
+        shard = frame(spark, [event(day, 1, f"e{k}", user="a")]).withColumn("stream_id", F.lit(k).cast(("string", "int", "bigint")[k]))
+        shard = shard.withColumn("new_field", F.lit(1)) if k == 2 else shard
+        shard = shard.coalesce(1).write.mode("append")
+        (shard if flat else shard.partitionBy("shard_date")).parquet(f"{scratch}/export")
+    rows = read_export(spark, f"{scratch}/export").collect()
+    assert sorted((r["event_name"], r["stream_id"], r["shard_date"]) for r in rows) == [(f"e{k}", str(k), day) for k, day in enumerate(days)]
+    assert [r["event_name"] for r in scan_export(spark, f"{scratch}/export", days[1], days[1]).collect()] == ["e1"]
+    assert scan_export(spark, f"{scratch}/export", days[2], days[1]).count() == 0

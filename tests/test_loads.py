@@ -1,11 +1,12 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import loads as L
 from eventide.plans.warehouse import Warehouse, refresh_window, replace_date_window
-from tests.rows import event, micros, write_export
+from tests.rows import event, micros, param, write_export
 
 D1 = dt.date(2025, 11, 20)
 D2 = D1 + dt.timedelta(days=1)
@@ -47,6 +48,46 @@ def test_pieces_equal_whole(spark, scratch):
     assert _fact(spark, whole) == _fact(spark, parts)
 
 
+@pytest.mark.parametrize("apart", [1, 40])
+def test_equal_events_of_different_days_keep_different_ids(spark, scratch, apart):
+    # three events equal on the id inputs, stored on two days; the second day may be far from their timestamp
+    later = D1 + dt.timedelta(days=apart)
+    rows = [event(day, micros(D1, 12), "page_view", user=None, session=k) for k, day in enumerate([D1, D1, later, later + dt.timedelta(days=1)])]
+    src = write_export(spark, rows, f"{scratch}/src")
+    ids = lambda wh: sorted(i for i, _ in _fact(spark, wh))
+    replace_date_window(spark, src, f"{scratch}/whole", D1, rows[-1]["shard_date"])
+    assert len(set(ids(f"{scratch}/whole"))) == 4
+    for order in ([D1, later, rows[-1]["shard_date"]], [rows[-1]["shard_date"], later, D1, D1, later]):
+        parts = f"{scratch}/parts{len(order)}"
+        for day in order:
+            replace_date_window(spark, src, parts, day, day)
+        assert ids(parts) == ids(f"{scratch}/whole")
+
+
+def test_models_from_daily_summaries_equal_those_from_events(spark, data_root, scratch):
+    from eventide.operators import dimensions as D
+    from eventide.plans import warehouse as W
+
+    src, wh = os.path.join(data_root, "sf0.001", "export_events.parquet"), Warehouse(spark, f"{scratch}/wh")
+    for start, end in ((dt.date(2025, 9, 1), dt.date(2025, 10, 31)), (dt.date(2025, 10, 20), dt.date(2025, 11, 29))):
+        refresh_window(spark, src, wh.root, start, end, TODAY)
+    fact, items = wh.read("fact_events"), wh.read("fact_event_items")
+    want = {name: getattr(D, name)(items if name == "dim_item" else fact) for name in W.MODEL_TABLES if name != "dim_date"}
+    for name, table in want.items():
+        assert wh.read(name).exceptAll(table).count() == 0 == table.exceptAll(wh.read(name)).count(), name
+    assert fact.select("event_id").where("event_id is not null").distinct().count() == fact.where("event_id is not null").count()
+
+
+def test_a_repeated_lifted_parameter_changes_nothing(spark, scratch):
+    wh = f"{scratch}/wh"
+    replace_date_window(spark, write_export(spark, _rows(), f"{scratch}/v1"), wh, D1, D2)
+    before = _fact(spark, wh)
+    bad = _rows() + [event(D2, micros(D2, 9), "page_view", session=1, params=[param("ga_session_id", integer=2)])]
+    with pytest.raises(ValueError, match="more than once"):
+        replace_date_window(spark, write_export(spark, bad, f"{scratch}/v2"), wh, D1, D2)
+    assert _fact(spark, wh) == before
+
+
 def test_emptied_day_disappears_and_late_event_is_added(spark, scratch):
     wh = f"{scratch}/wh"
     src1 = write_export(spark, _rows(), f"{scratch}/v1")
