@@ -14,6 +14,7 @@ Layout under the warehouse root, one Parquet table per folder::
     fact_sessions/date_key=.../             sessions by their first day
     source_reach/date_key=.../              sketches of the devices that each source reaches a day
     _quarantine/export_rows/shard_date=.../ rows held back by the last load of each shard
+    _erased/devices/                        devices that every load leaves out
 
 A window reload (:func:`replace_date_window`) swaps in the window's day
 partitions through Spark's dynamic partition overwrite, whose commit replaces
@@ -52,6 +53,7 @@ MODEL_TABLES = (
 )
 QUARANTINE = "_quarantine/export_rows"
 REACH = "source_reach"
+ERASED = "_erased/devices"
 
 # Rows per output file when a day is written; bounds file size for heavy days.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -240,6 +242,9 @@ def replace_date_window(
         raise ValueError(f"invalid load window {start}..{end}: start must not be after end")
     wh = Warehouse(spark, warehouse)
     raw = scan_export(spark, source, start, end)
+    if wh.exists(ERASED):
+        erased = spark.read.parquet(wh.path(ERASED))
+        raw = raw.join(erased, raw["user_pseudo_id"] == erased["user_key"], "left_anti")
     own = FL.in_own_shard(raw)
     kept = raw.where(own)
     held = FL.export_rejections(raw.where(~F.coalesce(own, F.lit(False)))).withColumn(
