@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.quality import table_row_counts
 from eventide.operators.star import ALL_TABLES
-from eventide.plans.loads import day_runs
 from eventide.plans.warehouse import ERASED, QUARANTINE, REACH, Warehouse, build_models, replace_date_window, store_daily_reach
 from eventide.session import stored
 
@@ -50,10 +49,10 @@ def erase_withdrawn_devices(spark: SparkSession, source: str, warehouse: str, to
     erased = spark.read.parquet(wh.path(ERASED))
     days = _days_with(wh.read("fact_events"), "user_key", "date_key", erased)
     days |= _days_with(wh.read(QUARANTINE), "user_pseudo_id", "shard_date", erased)
-    for start, end in day_runs(sorted(days)):
-        replace_date_window(spark, source, warehouse, start, end)
+    if days:
+        replace_date_window(spark, source, warehouse, min(days), max(days), days)
         if wh.exists(REACH):
-            store_daily_reach(wh, start, end)
+            store_daily_reach(wh, min(days), max(days))
     build_models(spark, warehouse, today)
     return len(days)
 

@@ -184,19 +184,19 @@ def stray_events(fact: DataFrame) -> DataFrame:
     return fact.where(away).select("date_key", F.col("user_key").alias("user_pseudo_id"), *EVENT_ID_INPUTS[1:], "event_id")
 
 
-def taken_ids(wh: Warehouse, rows: DataFrame, homes: set[dt.date], start: dt.date, end: dt.date) -> DataFrame | None:
-    """Ids that events stored outside ``start..end`` share with ``rows``, by the id inputs; None if there are none.
+def taken_ids(wh: Warehouse, rows: DataFrame, homes: set[dt.date], days: set[dt.date]) -> DataFrame | None:
+    """Ids that events stored on other days than ``days`` share with ``rows``, by the id inputs; None if there are none.
 
     Events with equal id inputs have one timestamp, so they lie on its day (``homes`` has
     those of ``rows``), on a neighbouring day, or among the stray events: only those are read.
     """
-    outside = [d for d in wh.stored_days() if not start <= d <= end]
+    outside = set(wh.stored_days()) - days
     if not outside:
         return None
-    near = {h + dt.timedelta(days=k) for h in homes for k in (-1, 0, 1)} & set(outside)
+    near = {h + dt.timedelta(days=k) for h in homes for k in (-1, 0, 1)} & outside
     names = [*EVENT_ID_INPUTS, "event_id"]
     fact = wh.read("fact_events").where(F.col("date_key").isin(near)).withColumnRenamed("user_key", "user_pseudo_id")
-    strays = wh.read(SUMMARIES[3]).where(~F.col("date_key").between(F.lit(start), F.lit(end)))
+    strays = wh.read(SUMMARIES[3]).where(F.col("date_key").isin(outside))
     others = fact.select(*names).unionByName(strays.select(*names))
     if others.join(rows.select("event_id"), "event_id", "left_semi").isEmpty():
         return None
@@ -225,10 +225,12 @@ def _day_counts() -> list[Column]:
 
 
 def replace_date_window(
-    spark: SparkSession, source: str, warehouse: str, start: dt.date, end: dt.date
+    spark: SparkSession, source: str, warehouse: str, start: dt.date, end: dt.date, only: set[dt.date] | None = None
 ) -> dict[dt.date, int]:
     """Reload the export shards ``start..end`` into the day tables and summaries, replacing those days.
 
+    ``only`` names the days of the window to reload, all of them unless given.
+
     Rows whose ``event_date`` is not their shard day are quarantined, not stored.
     Window days left without rows disappear.  Event ids avoid those of equal events on
     other days, so loading a range in pieces gives the ids of loading it whole.  Returns
@@ -241,7 +243,11 @@ def replace_date_window(
     if start is None or end is None or start > end:
         raise ValueError(f"invalid load window {start}..{end}: start must not be after end")
     wh = Warehouse(spark, warehouse)
+    window_days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
     raw = scan_export(spark, source, start, end)
+    if only is not None:
+        window_days &= only
+        raw = raw.where(F.col("shard_date").isin(window_days))
     if wh.exists(ERASED):
         erased = spark.read.parquet(wh.path(ERASED))
         raw = raw.join(erased, raw["user_pseudo_id"] == erased["user_key"], "left_anti")
@@ -255,13 +261,12 @@ def replace_date_window(
         per_day = with_ids.groupBy(FL.local_date(F.col("event_date")).alias("date_key")).agg(*_day_counts()).collect()
         if any(r["repeats"] for r in per_day):  # a lifted parameter must be single
             raise ValueError(f"an event parameter occurs more than once in one event: {sum(r['repeats'] for r in per_day)} events")
-        taken = taken_ids(wh, with_ids, {d for r in per_day for d in r["homes"]}, start, end)
+        taken = taken_ids(wh, with_ids, {d for r in per_day for d in r["homes"]}, window_days)
         if taken is not None:
             with_ids.unpersist()
             with_ids = FL.with_event_id(kept, taken).persist(StorageLevel.MEMORY_AND_DISK)
         frames = day_tables(with_ids, with_ids)
         frames |= day_summaries(frames["fact_events"], frames["fact_event_items"])
-        window_days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
 
         def publish(name: str) -> None:
             fresh = {r["date_key"] for r in per_day if r[name]}
