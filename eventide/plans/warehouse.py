@@ -57,6 +57,8 @@ ERASED = "_erased/devices"
 
 # Rows per output file when a day is written; bounds file size for heavy days.
 MAX_RECORDS_PER_FILE = 2_000_000
+# A load of at most so many events is written by one task per table, without another shuffle.
+ONE_TASK_EVENTS = 20_000
 
 
 class Warehouse:
@@ -151,9 +153,11 @@ def table_schema(spark: SparkSession, name: str) -> T.StructType:
         return _schema_cache[name]
 
 
-def _write_days(df: DataFrame, path: str) -> None:
+def _write_days(df: DataFrame, path: str, events: int | None = None) -> None:
+    """Replace the days that ``df`` holds; ``events`` is the size of the load, if known."""
+    one_task = events is not None and events <= ONE_TASK_EVENTS
     (
-        df.hint("rebalance", "date_key")
+        (df.coalesce(1) if one_task else df.hint("rebalance", "date_key"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -271,7 +275,7 @@ def replace_date_window(
         def publish(name: str) -> None:
             fresh = {r["date_key"] for r in per_day if r[name]}
             if fresh or not wh.exists(name):
-                _write_days(frames[name], wh.path(name))
+                _write_days(frames[name], wh.path(name), sum(r["fact_events"] for r in per_day))
             _clear_days(wh, name, window_days - fresh)
 
         def quarantine() -> None:
