@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import crc, filter_audit, repeated_lines, target_sampling
+from eventide.llm import crc, filter_audit, queries, repeated_lines, target_sampling
 from eventide.session import ship_library
 
 # lane, place and keep clash with names that the operators use themselves
@@ -183,3 +184,20 @@ def test_target_sampling_of_odd_tables(session):
     rows = [(None, "en", "word " * 30, 1, "", 1, 1.0)] + [(1, "en", "word " * 30, 1, "", 1, 1.0)] * 10
     ranks = [(r.doc_id, r.rank) for r in target_sampling.sample_like(session.createDataFrame(rows, SCHEMA), target).collect()]
     assert Counter(ranks) == {(None, None): 1, (1, None): 9, (1, 1): 1}
+
+
+def test_saved_queries_match_brute_force_on_stored_tables(session, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = [(r.doc_id, r.lang, r.text) for r in session.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect()]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    lines = queries.shared_lines(session, folder)
+    assert lines.columns == ["doc_id", "n_lines", "n_dropped", "kept_sha256"]
+    assert {r[0]: tuple(r)[1:] for r in lines.collect()} == {d: (n, gone, digest(kept)) for d, (n, gone, kept) in brute_lines(docs).items()}
+    labels = session.read.parquet(f"{folder}/labels.parquet").collect()
+    good, toxic = {r.doc_id for r in labels if r.quality == 1}, {r.doc_id for r in labels if r.toxic == 1}
+    audit = queries.filter_interactions(session, folder).collect()
+    assert {tuple(r)[:3]: list(r)[3:] for r in audit} == brute_audit(docs, good, toxic)
+    drawn = [r for r in queries.documents_like_benchmark(session, folder).collect() if r["rank"]]
+    enough = sum(len(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", t or "")) >= 20 for _, _, t in docs)
+    assert sorted(r["rank"] for r in drawn) == list(range(1, enough // 10 + 1))
+    assert [r.doc_id for r in sorted(drawn, key=lambda r: r["rank"])] == [r.doc_id for r in sorted(drawn, key=lambda r: (-r.score, r.doc_id))]
