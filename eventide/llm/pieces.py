@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,23 +28,27 @@ from pyspark.sql import types as T
 from eventide.llm.rolling import Chunk, Words, text_chunks, word_hashes
 
 MARK = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+CACHED_PAIRS = 200_000
 
 
 @dataclass
 class Vocabulary:
-    """Pieces with their scores; ``first_byte`` is the id of the piece for byte 0."""
+    """Pieces with their scores; ``first_byte`` is the id of the piece for byte 0.
+
+    ``_endings`` holds every ending of a piece and whether it is a piece itself.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
     first_byte: int
     merges: bool
     surfaces: list[bytes]
-    longest: int = 0
+    _endings: dict[str, bool] = field(default_factory=dict)
     _fits: dict[tuple[str, str], bool] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.longest = max(map(len, self.ids), default=1)
+        self._endings = {piece[k:]: False for piece in self.ids for k in range(1, len(piece))} | dict.fromkeys(self.ids, True)
 
     @classmethod
     def load(cls, path: str, merges: bool = True) -> Vocabulary:
@@ -77,35 +83,39 @@ class Vocabulary:
 
     def _follows(self, before: str, piece: str) -> bool:
         key = (before, piece)
-        if key not in self._fits:
-            self._fits[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return self._fits[key]
-
-    def _state(self, text: str, end: int, states: list[tuple[float, int]]) -> tuple[float, int]:
-        """(score, start of the last piece) of the best path that covers text[:end]."""
-        best = (-np.inf, end - 1)
-        for start in range(max(0, end - self.longest), end):
+        fits = self._fits.get(key)
+        if fits is None:
+            if len(self._fits) >= CACHED_PAIRS:
+                self._fits.clear()
+            fits = self._fits[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return fits
+
+    def _state(self, text: str, end: int, states: list[tuple[float, int, str]]) -> tuple[float, int, str]:
+        """(score, start, text) of the last piece on the best path that covers text[:end]."""
+        start, piece, endings = end - 1, text[end - 1], self._endings
+        known = endings.get(piece)
+        choices = [(start, piece)]
+        score = self.scores[piece] if known else -1e6
+        while known is not None and start:
+            start -= 1
             piece = text[start:end]
-            known = piece in self.scores
-            if not known and start < end - 1:
-                continue
-            if self.merges:
-                if self._follows(text[states[start][1] : start], piece):
-                    return 0.0, start
-            else:
-                score = states[start][0] + (self.scores[piece] if known else -1e6)
-                if score > best[0]:
-                    best = (score, start)
-        return best
-
-    def _ids(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        return [known] if known is not None else [self.first_byte + b for b in piece.encode()]
+            known = endings.get(piece)
+            if known:
+                choices.append((start, piece))
+        if self.merges:
+            while len(choices) > 1:
+                start, piece = choices.pop()
+                if self._follows(states[start][2], piece):
+                    return 0.0, start, piece
+            return 0.0, *choices[0]
+        totals = [states[end - 1][0] + score, *(states[start][0] + self.scores[piece] for start, piece in choices[1:])]
+        best = max(range(len(totals)), key=totals.__getitem__)
+        return totals[best], *choices[best]
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Piece ids of distinct marked words, traversed as a trie."""
         out: dict[str, list[int]] = {}
-        states, previous = [(0.0, 0)], ""
+        states, previous = [(0.0, 0, "")], ""
         for word in sorted(words):
             shared, most = 0, min(len(previous), len(word))
             while shared < most and previous[shared] == word[shared]:
@@ -115,10 +125,14 @@ class Vocabulary:
                 states.append(self._state(word, end, states))
             ids, end = [], len(word)
             while end:
-                start = states[end][1]
-                ids.append(self._ids(word[start:end]))
-                end = start
-            out[word] = [k for part in reversed(ids) for k in part]
+                _, end, piece = states[end]
+                known = self.ids.get(piece)
+                if known is None:
+                    ids.extend(self.first_byte + b for b in reversed(piece.encode()))
+                else:
+                    ids.append(known)
+            ids.reverse()
+            out[word] = ids
             previous = word
         return out
 
@@ -143,15 +157,27 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes chunks of texts and remembers words between them."""
+    """Encodes chunks of texts and remembers words between them, sorted by hash."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._forget()
 
     def _forget(self) -> None:
-        self._place: dict[int, int] = {}
-        self._ids: list[np.ndarray] = []
+        self._hashes = np.zeros(0, dtype=np.uint64)
+        self._starts = self._lengths = np.zeros(0, dtype=np.int64)
+        self._ids = np.zeros(0, dtype=np.int32)
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Encode words that are not known yet; their hashes are sorted."""
+        encoded = self.vocabulary.encode_words(texts)
+        own = [encoded[text] for text in texts]
+        lengths = np.fromiter(map(len, own), np.int64, len(own))
+        place = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, place, hashes)
+        self._starts = np.insert(self._starts, place, len(self._ids) + np.cumsum(lengths) - lengths)
+        self._lengths = np.insert(self._lengths, place, lengths)
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(own), np.int32, int(lengths.sum()))])
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids of the chunk and the place of every text's first one."""
@@ -159,22 +185,17 @@ class Encoder:
         if not len(words.start):
             return np.zeros(0, dtype=np.int32), np.zeros(chunk.rows + 1, dtype=np.int64)
         hashes, first, which = np.unique(word_hashes(data, words), return_index=True, return_inverse=True)
-        if len(self._place) > CACHED_WORDS:
+        if len(self._hashes) > CACHED_WORDS:
             self._forget()
-        keys = hashes.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self._place]
-        raw = data.tobytes()
-        texts = [raw[s:e].decode().replace(" ", MARK) for s, e in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())]
-        encoded = self.vocabulary.encode_words(texts)
-        for k, text in zip(new, texts):
-            self._place[keys[k]] = len(self._ids)
-            self._ids.append(np.array(encoded[text], dtype=np.int32))
-        own = [self._ids[self._place[h]] for h in keys]
-        lengths = np.array([len(x) for x in own], dtype=np.int64)
-        flat, starts = np.concatenate(own), np.cumsum(lengths) - lengths
-        per_word = lengths[which]
-        ends = np.concatenate([[0], np.cumsum(per_word)])
-        return flat[ragged(starts[which], per_word)], ends[words.bounds]
+        new = np.flatnonzero(np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, side="right"))
+        if len(new):
+            raw = data.tobytes()
+            stretches = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
+            self._learn(hashes[new], [raw[s:e].decode().replace(" ", MARK) for s, e in stretches])
+        place = np.searchsorted(self._hashes, hashes)[which]
+        lengths = self._lengths[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self._ids[ragged(self._starts[place], lengths)], ends[words.bounds]
 
 
 class Decoder:
@@ -198,25 +219,33 @@ class Decoder:
         return raw.cast(pa.string())
 
 
-def _added(docs: DataFrame, column: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([*docs.schema.fields, T.StructField(column, kind)])
+def _added(docs: DataFrame, **columns: T.DataType) -> T.StructType:
+    return T.StructType([*docs.schema.fields, *(T.StructField(name, kind) for name, kind in columns.items())])
 
 
-def encoded(docs: DataFrame, vocabulary: Vocabulary, column: str = "piece_ids") -> DataFrame:
-    """Add the piece ids of every text; none for a NULL or empty one.  Other columns and repeated rows are kept."""
-    docs = docs.drop(column)
+def encoded(docs: DataFrame, vocabulary: Vocabulary, column: str = "piece_ids", checked: str | None = None) -> DataFrame:
+    """Add the piece ids of every text; none for a NULL or empty one.  Other columns and repeated rows are kept.
+
+    ``checked`` names a further column that tells whether decoding the ids gives
+    the text again; it is worked out in the same pass, without a second copy of
+    the texts.
+    """
+    docs = docs.drop(column, *([checked] if checked else []))
     held, place = docs.sparkSession.sparkContext.broadcast(vocabulary), docs.columns.index("text")
+    added = {column: T.ArrayType(T.IntegerType())} | ({checked: T.BooleanType()} if checked else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(held.value)
+        encoder, decoder = Encoder(held.value), Decoder(held.value)
         for batch in batches:
             for chunk in text_chunks(batch.column(place)):
                 ids, bounds = encoder.encode(chunk)
                 some = batch.slice(chunk.first, chunk.rows)
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*some.columns, lists], [*batch.schema.names, column])
+                new = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
+                if checked:
+                    new.append(pc.equal(decoder.decode(ids, bounds), some.column(place).fill_null("")))
+                yield pa.RecordBatch.from_arrays([*some.columns, *new], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(run, _added(docs, column, T.ArrayType(T.IntegerType())))
+    return docs.mapInArrow(run, _added(docs, **added))
 
 
 def decoded(rows: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", column: str = "decoded") -> DataFrame:
@@ -238,4 +267,4 @@ def decoded(rows: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", col
                 texts = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False), bounds)
                 yield pa.RecordBatch.from_arrays([*some.columns, texts], [*batch.schema.names, column])
 
-    return rows.mapInArrow(run, _added(rows, column, T.StringType()))
+    return rows.mapInArrow(run, _added(rows, **{column: T.StringType()}))

@@ -84,10 +84,8 @@ def piece_model(folder: str | None = None) -> pieces.Vocabulary:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text again."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    vocabulary = piece_model()
-    both = pieces.decoded(pieces.encoded(docs, vocabulary), vocabulary)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), same.alias("round_trip"), "piece_ids")
+    rows = pieces.encoded(docs, piece_model(), checked="round_trip")
+    return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip", "piece_ids")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

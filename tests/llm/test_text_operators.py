@@ -198,6 +198,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, corpus, vocabula
     both = pieces.decoded(pieces.encoded(spark.createDataFrame(rows, SCHEMA), vocabulary), vocabulary).collect()
     for row in both:
         assert row.piece_ids == model.encode(row.text or "") and row.decoded == (row.text or "")
+    checked = pieces.encoded(spark.createDataFrame([*rows, (91, "a▁b", None, None)], SCHEMA), vocabulary, checked="same").collect()
+    assert {row.doc_id for row in checked if not row.same} == {91}  # a mark in a text returns as a space
 
 
 def test_unigram_path_has_the_highest_score():
