@@ -3,11 +3,13 @@
 The tree is fitted on a bounded sample; every vector is then dealt to one of its
 leaves.  A query walks the tree best bin first: a priority queue holds the open
 branches ordered by the inner product with their centres, and leaves come out in
-the order in which they deserve a visit.  How many leaves to visit is calibrated:
+the order in which they deserve a visit.  Neighbouring leaves stand on one shelf of
+a few thousand vectors; the first visit to a leaf opens its shelf, which is searched
+exactly and gives a query's best rows once.  How many shelves to open is calibrated:
 for a bounded set of probe queries the exact neighbours are found by comparing
 with all vectors, and visits are widened until the wanted share of them is
-reached.  Visited leaves are searched exactly, in blocks, so a leaf that holds a
-large part of all vectors is shared by many tasks.
+reached.  A leaf that holds a large part of all vectors has a shelf of its own,
+which is cut into parts and shared by many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 4096
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -78,6 +79,37 @@ class Tree:
                 heapq.heappush(queue, (-float(near), int(child)))
 
 
+@dataclass
+class Shelves:
+    """A tree with the shelf number of each of its leaves."""
+
+    tree: Tree
+    of_leaf: np.ndarray
+
+    @classmethod
+    def fill(cls, tree: Tree, sizes: dict[int, int], room: int) -> Shelves:
+        """Put leaves on shelves in their order in the tree, so that siblings stand together."""
+        of_leaf, shelf, held = np.zeros(max(tree.leaves, 1), dtype=np.int64), 0, 0
+        for leaf in range(len(of_leaf)):
+            size = sizes.get(leaf, 0)
+            if held and held + size > room:
+                shelf, held = shelf + 1, 0
+            of_leaf[leaf] = shelf
+            held += size
+        return cls(tree, of_leaf)
+
+    def best(self, query: np.ndarray) -> Iterator[int]:
+        """Shelves in the order in which the best-bin-first walk first reaches them."""
+        opened: set[int] = set()
+        for leaf in self.tree.best_bins(query):
+            shelf = int(self.of_leaf[leaf])
+            if shelf not in opened:
+                opened.add(shelf)
+                yield shelf
+            if len(opened) > self.of_leaf[-1]:
+                return
+
+
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmax(vectors @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
 
@@ -163,13 +195,14 @@ def search(
     probes: int = 200,
     leaf_size: int = 40,
     branching: int = 12,
+    shelf_size: int = 8192,
     seed: int = 7,
 ) -> DataFrame:
     """The k nearest rows of every row for which ``is_query`` holds: query_id, rank, vec_id, score.
 
     The tree is fitted on at most ``sample`` vectors and calibrated on at most
     ``probes`` queries, both chosen by hash of the id; all rows are indexed.  A
-    query visits at least so many leaves that they hold k other vectors, if the
+    query opens at least so many shelves that they hold k other vectors, if the
     table does.  An empty table gives an empty result.
     """
     spark = table.sparkSession
@@ -179,57 +212,56 @@ def search(
     tree = Tree()
     if len(fitted):
         tree.add(matrix(fitted), leaf_size, branching, np.random.default_rng(seed))
-    held = spark.sparkContext.broadcast(tree)
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                leaf = held.value.assign(matrix(batch.column(1)))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], ["vec_id", "embedding", "leaf"])
-
-    leaves = vectors.mapInArrow(dealt, "vec_id long, embedding array<double>, leaf long")
-    sizes = {r.leaf: r["count"] for r in leaves.groupBy("leaf").count().collect()}
+    leaves = _placed(vectors, Shelves(tree, np.arange(max(tree.leaves, 1))))
+    in_leaf = {r.shelf: r["count"] for r in leaves.groupBy("shelf").count().collect()}
+    shelves = Shelves.fill(tree, in_leaf, shelf_size)
+    sizes: dict[int, int] = {}
+    for leaf, size in in_leaf.items():
+        shelf = int(shelves.of_leaf[leaf])
+        sizes[shelf] = sizes.get(shelf, 0) + size
+    placed = _placed(vectors, shelves)
     queries = vectors.where(is_query)
     probe_rows = by_hash(queries, probes)
-    visits = _visits_for(tree, probe_rows, exact_neighbours(probe_rows, vectors, k), leaves, recall)
+    visits = _visits_for(shelves, probe_rows, exact_neighbours(probe_rows, vectors, k), placed, recall)
+    held = spark.sparkContext.broadcast(shelves)
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, leaf, part = [], [], []
+            row, shelf, part = [], [], []
             for r, query in enumerate(matrix(batch.column(1)) if batch.num_rows else []):
                 seen = 0
-                for visit, bin_ in enumerate(held.value.best_bins(query)):
+                for visit, opened in enumerate(held.value.best(query)):
                     if visit >= visits and seen > k:
                         break
-                    size = sizes.get(bin_, 0)
+                    size = sizes.get(opened, 0)
                     seen += size
-                    for block in range(-(-size // BLOCK)):
-                        row.append(r), leaf.append(bin_), part.append(block)
+                    for block in range(-(-size // shelf_size)):
+                        row.append(r), shelf.append(opened), part.append(block)
             for at in range(0, len(row), 10_000):
                 some = slice(at, at + 10_000)
                 taken = batch.take(pa.array(row[some], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(leaf[some], pa.int64()), pa.array(part[some], pa.int32())],
-                    ["vec_id", "embedding", "leaf", "part"],
+                    [*taken.columns, pa.array(shelf[some], pa.int64()), pa.array(part[some], pa.int32())],
+                    ["vec_id", "embedding", "shelf", "part"],
                 )
 
-    visited = queries.mapInArrow(routed, "vec_id long, embedding array<double>, leaf long, part int")
-    asked = {r.leaf: r["count"] for r in visited.where("part = 0").groupBy("leaf").count().collect()}
+    visited = queries.mapInArrow(routed, "vec_id long, embedding array<double>, shelf long, part int")
+    asked = {r.shelf: r["count"] for r in visited.where("part = 0").groupBy("shelf").count().collect()}
     split = spark.sparkContext.broadcast(
-        {leaf: (-(-n // BLOCK), asked.get(leaf, 0) // (4 * BLOCK) + 1) for leaf, n in sizes.items()}
+        {shelf: (-(-n // shelf_size), asked.get(shelf, 0) // (4 * shelf_size) + 1) for shelf, n in sizes.items()}
     )
 
     @F.pandas_udf("int")
-    def share(leaf: pd.Series, key: pd.Series, which: pd.Series) -> pd.Series:
-        shares = pd.Series([split.value[x][w] for x, w in zip(leaf, which)], dtype="int64")
+    def share(shelf: pd.Series, key: pd.Series, which: pd.Series) -> pd.Series:
+        shares = pd.Series([split.value[x][w] for x, w in zip(shelf, which)], dtype="int64")
         return (key % shares).astype("int32")
 
-    # Large leaves are cut into parts and their queries into crowds: every part meets every crowd once.
+    # Large shelves are cut into parts and their queries into crowds: every part meets every crowd once.
     key = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
-    crowds = F.create_map(*[F.lit(x) for leaf, n in asked.items() if n >= 4 * BLOCK for x in (leaf, n // (4 * BLOCK))])
-    extra = F.coalesce(crowds[F.col("leaf")], F.lit(0)) if any(n >= 4 * BLOCK for n in asked.values()) else F.lit(0)
-    visited = visited.withColumn("crowd", share("leaf", key, F.lit(1)))
-    stored = leaves.withColumn("part", share("leaf", key, F.lit(0)))
+    crowds = F.create_map(*[F.lit(x) for shelf, n in asked.items() if n >= 4 * shelf_size for x in (shelf, n // (4 * shelf_size))])
+    extra = F.coalesce(crowds[F.col("shelf")], F.lit(0)) if any(n >= 4 * shelf_size for n in asked.values()) else F.lit(0)
+    visited = visited.withColumn("crowd", share("shelf", key, F.lit(1)))
+    stored = placed.withColumn("part", share("shelf", key, F.lit(0)))
     stored = stored.withColumn("crowd", F.explode(F.sequence(F.lit(0), extra.cast("int"))))
 
     def compared(asked: pa.Table, kept: pa.Table) -> pa.Table:
@@ -238,16 +270,29 @@ def search(
         flat = lambda t: (t.column("vec_id").to_numpy(), matrix(t.column("embedding").combine_chunks()))
         return pa.Table.from_pandas(nearest(*flat(asked), *flat(kept), k), preserve_index=False)
 
-    keys = ["leaf", "part", "crowd"]
+    keys = ["shelf", "part", "crowd"]
     found = visited.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(compared, FOUND)
     return best(found, k)
 
 
-def _visits_for(tree: Tree, probes: DataFrame, truth: DataFrame, leaves: DataFrame, recall: float) -> int:
-    """The fewest leaf visits with which the probes find the wanted share of their true neighbours."""
-    homes = leaves.join(F.broadcast(truth), "vec_id").select("query_id", "leaf").collect()
+def _placed(vectors: DataFrame, shelves: Shelves) -> DataFrame:
+    """All vectors with the shelf on which they stand."""
+    held = vectors.sparkSession.sparkContext.broadcast(shelves)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shelf = held.value.of_leaf[held.value.tree.assign(matrix(batch.column(1)))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shelf)], ["vec_id", "embedding", "shelf"])
+
+    return vectors.mapInArrow(run, "vec_id long, embedding array<double>, shelf long")
+
+
+def _visits_for(shelves: Shelves, probes: DataFrame, truth: DataFrame, placed: DataFrame, recall: float) -> int:
+    """The fewest shelves to open with which the probes find the wanted share of their true neighbours."""
+    homes = placed.join(F.broadcast(truth), "vec_id").select("query_id", "shelf").collect()
     places = {}
     for row in probes.collect():
-        places[row.vec_id] = {leaf: place for place, leaf in enumerate(tree.best_bins(np.array(row.embedding)))}
-    needed = sorted(places[r.query_id][r.leaf] + 1 for r in homes)
+        places[row.vec_id] = {shelf: place for place, shelf in enumerate(shelves.best(np.array(row.embedding)))}
+    needed = sorted(places[r.query_id][r.shelf] + 1 for r in homes)
     return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)] if needed else 1

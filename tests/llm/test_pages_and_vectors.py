@@ -1,6 +1,7 @@
 """URL rules, page texts, suffix arrays and vector search on small made-up inputs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import page_text, suffixes, url_rules, vector_tree
@@ -70,7 +71,8 @@ def test_suffix_arrays_match_sorting():
             assert (text[a : a + n] == text[b : b + n]).all() and text[a + n] != text[b + n]
 
 
-def test_nearest_vectors_have_recall_and_exact_scores(spark):
+@pytest.mark.parametrize("shelf_size", [100, 8192])
+def test_nearest_vectors_have_recall_and_exact_scores(spark, shelf_size):
     ship_library(spark)
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 8)) + 3 * rng.standard_normal((12, 8))[rng.integers(0, 12, 1500)]
@@ -78,7 +80,7 @@ def test_nearest_vectors_have_recall_and_exact_scores(spark):
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     odd = [(9001, None), (9002, [0.0] * 8), (9003, [float("nan")] * 8), (9020, [None] * 8), (9004, [1.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = vector_tree.search(table, F.col("vec_id") % 20 == 0, leaf_size=30).collect()
+    got = vector_tree.search(table, F.col("vec_id") % 20 == 0, leaf_size=30, shelf_size=shelf_size).collect()
     found = {}
     for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
         found.setdefault(r.query_id, []).append(r.vec_id)
