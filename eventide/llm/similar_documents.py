@@ -159,7 +159,8 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("leader").agg((F.count("*") / MEMBERS).cast("int").alias("groups"))
     dealt = pairs.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("node"), F.col("groups") + 1).cast("int"))
     leaders = sizes.select("leader", F.col("leader").alias("node"), F.explode(F.sequence(F.lit(0), F.col("groups"))).alias("part"))
-    members = dealt.select("leader", "node", "part").unionAll(leaders).join(texts, "node")
+    # Stored, the list has a known size: while it is small, Spark sends it to the texts and not the texts to it.
+    members = stored(dealt.select("leader", "node", "part").unionAll(leaders), "members").join(texts, "node")
     shards = pairs.count() // (4 * MEMBERS) + 1
     members = members.withColumn("shard", F.pmod(F.xxhash64("leader", "part"), F.lit(shards)))
 
@@ -217,7 +218,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     shared = stored(shared, "meeting-points")
     meeting = shared.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("shingle")
     shared = stored(shared.join(meeting, "shingle", "left_semi"), "meeting-points")
-    wanted = shared.select("node").distinct().join(places, "node")
+    wanted = stored(shared.select("node").distinct().join(places, "node"), "compared-sets")
     sample = stored(texts.join(wanted, ["doc_id", "copy"]).dropDuplicates(["node"]).select("node", "text"), "shingle-texts")
 
     links = None
