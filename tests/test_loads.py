@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import loads as L
 from eventide.plans.warehouse import Warehouse, refresh_window, replace_date_window
-from tests.rows import event, micros, param, write_export
+from tests.rows import event, frame, micros, param, write_export
 
 D1 = dt.date(2025, 11, 20)
 D2 = D1 + dt.timedelta(days=1)
@@ -78,6 +78,32 @@ def test_models_from_daily_summaries_equal_those_from_events(spark, data_root, s
     assert fact.select("event_id").where("event_id is not null").distinct().count() == fact.where("event_id is not null").count()
 
 
+def test_a_large_load_equals_a_small_one(spark, data_root, scratch, monkeypatch):
+    from eventide.plans import warehouse as W
+
+    src = os.path.join(data_root, "sf0.001", "export_events.parquet")
+    first, last = dt.date(2025, 9, 1), dt.date(2025, 11, 29)
+    small, large = Warehouse(spark, f"{scratch}/small"), Warehouse(spark, f"{scratch}/large")
+    refresh_window(spark, src, small.root, first, last, TODAY)
+    monkeypatch.setattr(W, "SMALL_LOAD_EVENTS", 0)
+    refresh_window(spark, src, large.root, first, last, TODAY)
+    replace_date_window(spark, src, large.root, dt.date(2025, 10, 1), dt.date(2025, 10, 9))
+    for name in (*W.ALL_TABLES, *W.SUMMARIES):
+        assert small.read(name).exceptAll(large.read(name)).count() == 0 == large.read(name).exceptAll(small.read(name)).count(), name
+
+
+def test_only_repeated_events_are_shuffled_for_their_number(spark, monkeypatch):
+    from eventide.plans import warehouse as W
+
+    view = lambda user, bundle, page=None: event(D1, micros(D1, 9), "page_view", user=user, bundle=bundle, page=page)
+    rows = frame(spark, [view("a", 1, "/2"), view("a", 1, "/1"), view("a", 2), view(None, 3), view(None, 3), *[view(f"u{k}", 1) for k in range(50)]])
+    seen, number = [], W.FL.with_ordinal
+    monkeypatch.setattr(W.FL, "with_ordinal", lambda df: (seen.append(df.count()), number(df))[1])
+    got, want = W.numbered_rows(rows), number(rows)
+    assert seen == [4]
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_a_repeated_lifted_parameter_changes_nothing(spark, scratch):
     wh = f"{scratch}/wh"
     replace_date_window(spark, write_export(spark, _rows(), f"{scratch}/v1"), wh, D1, D2)
