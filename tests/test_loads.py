@@ -251,3 +251,11 @@ def test_failed_model_rebuild_keeps_the_stored_models(spark, scratch, monkeypatc
     with pytest.raises(Exception, match="made to fail"):
         W.build_models(spark, wh, TODAY)
     assert counts() == before and before["dim_user"] > 0
+
+
+def test_validation_writes_each_row_once_without_an_ordered_copy(spark, scratch):
+    src = write_export(spark, _rows(), f"{scratch}/src")
+    held = L.validate_export(spark, src, f"{scratch}/out")
+    assert [(r["user_pseudo_id"], r["reason"]) for r in held.collect()] == [("c", "shard_mismatch")]
+    assert spark.read.parquet(f"{scratch}/out/passing").count() == 3
+    assert sorted(os.listdir(f"{scratch}/out")) == ["passing", "quarantine"]
