@@ -104,6 +104,27 @@ def test_only_repeated_events_are_shuffled_for_their_number(spark, monkeypatch):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
+def test_a_large_load_keeps_no_second_copy_of_its_events(spark, scratch, monkeypatch):
+    from eventide.plans import warehouse as W
+
+    rows = [event(D1, micros(D1, 9), "page_view", user=f"u{k}") for k in range(30)]
+    kept, store = {}, W.stored
+    monkeypatch.setattr(W, "SMALL_LOAD_EVENTS", 0)
+    monkeypatch.setattr(W, "stored", lambda df, purpose: (kept.update({purpose: df.count()}), store(df, purpose))[1])
+    replace_date_window(spark, write_export(spark, [*rows, rows[0]], f"{scratch}/in"), f"{scratch}/wh", D1, D1)
+    assert kept["numbered-events"] == 2
+    assert len(_fact(spark, f"{scratch}/wh")) == 31
+
+
+def test_stored_days_are_compressed_with_zstd(spark, scratch):
+    import pyarrow.parquet as pq
+
+    replace_date_window(spark, write_export(spark, _rows(), f"{scratch}/in"), f"{scratch}/wh", D1, D2)
+    files = Warehouse(spark, f"{scratch}/wh").read("fact_events").inputFiles()
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0) for f in files]
+    assert groups and {g.column(0).compression for g in groups} == {"ZSTD"}
+
+
 def test_a_repeated_lifted_parameter_changes_nothing(spark, scratch):
     wh = f"{scratch}/wh"
     replace_date_window(spark, write_export(spark, _rows(), f"{scratch}/v1"), wh, D1, D2)
