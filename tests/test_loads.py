@@ -116,6 +116,15 @@ def test_a_large_load_keeps_no_second_copy_of_its_events(spark, scratch, monkeyp
     assert len(_fact(spark, f"{scratch}/wh")) == 31
 
 
+def test_small_results_are_kept_in_few_partitions(spark):
+    from eventide.session import cached
+
+    kept = cached(spark.range(100).groupBy((F.col("id") % 50).alias("key")).count())
+    assert kept.count() == 50
+    assert kept.rdd.getNumPartitions() == 1
+    kept.unpersist()
+
+
 def test_stored_days_are_compressed_with_zstd(spark, scratch):
     import pyarrow.parquet as pq
 
