@@ -186,6 +186,20 @@ def test_backfill_resumes_and_equals_one_load(spark, scratch):
     assert len(_fact(spark, chunked)) == len(_fact(spark, one)) + 1
 
 
+def test_backfill_chunks_read_only_their_own_days(spark, scratch, monkeypatch):
+    src, chunks = write_export(spark, _rows(), f"{scratch}/src"), []
+
+    def load(spark, source, warehouse, start, end):
+        chunks.append(L.scan_export(spark, source, start, end))
+        return replace_date_window(spark, source, warehouse, start, end)
+
+    monkeypatch.setattr(L, "replace_date_window", load)
+    assert L.backfill(spark, src, f"{scratch}/wh", D1, D2, 1, TODAY)
+    first, second = (set(chunk.inputFiles()) for chunk in chunks)
+    assert first and second and not first & second
+    assert sorted(map(str, chunks[0].union(chunks[1]).collect())) == sorted(map(str, L.scan_export(spark, src, D1, D2).collect()))
+
+
 def test_incremental_sessions_equal_a_rebuild(spark, scratch):
     from eventide.operators.dimensions import fact_sessions
 
